@@ -188,10 +188,12 @@ def sweep_forest_seeds(train: DataFrame, test: DataFrame, seeds: Iterable[int],
 CONVERSION_TREES = 80
 CONVERSION_STEP = 0.1
 CONVERSION_MIN_ROWS = 20
-# MLlib grows trees level by level and has no leaf cap; depth 5 is the
-# deepest level-wise tree that always stays within 63 leaves (and within
-# the depth limit of 7).
-CONVERSION_DEPTH = 5
+# MLlib grows trees level by level and has no leaf cap, so any depth up
+# to 5 keeps within 63 leaves and the depth limit of 7.  On the impression
+# log deeper trees overfit the item encodings, which carry each training
+# row's own label: holdout log loss rose above the constant baseline from
+# depth 3 on, while depth 2 stayed below it.
+CONVERSION_DEPTH = 2
 
 
 def _filled(c: str) -> str:

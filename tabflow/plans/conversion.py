@@ -80,19 +80,20 @@ def training_tables(impressions: DataFrame) -> TrainingTables:
                           history=history_lookup(features))
 
 
-def scoring_features(impressions: DataFrame, training: TrainingTables) -> DataFrame:
+def scoring_features(impressions: DataFrame, training: TrainingTables, keep: tuple[str, ...] = ()) -> DataFrame:
     """The 29 features for every new impression; nothing is dropped.
 
     Activity counts come from the new batch itself; purchase history and
     item encodings from training.  No sentinel is handled, so gender -1
-    stays and an age level of -1 becomes -1001.
+    stays and an age level of -1 becomes -1001.  ``keep`` names input
+    columns to pass through (such as the label of holdout rows).
     """
     timed = add_time_parts(impressions)
     rows = attach_activity(timed, activity_lookup(timed))
     rows = carry_history(rows, training.history)
     rows = rebase_levels(add_buy_show_rate(add_match_counts(rows)))
     rows = apply_item_profile(rows, training.profile, training.fallbacks)
-    return rows.select(*SCORING_FEATURE_COLUMNS)
+    return rows.select(*SCORING_FEATURE_COLUMNS, *keep)
 
 
 def temporal_sides(impressions: DataFrame, cutoff: int = CUTOFF_DAY) -> tuple[DataFrame, DataFrame]:

@@ -13,7 +13,6 @@ sides, so the workflow's holdout accuracy is inflated;
 
 from __future__ import annotations
 
-import hashlib
 import json
 
 from pyspark.ml.classification import RandomForestClassificationModel
@@ -45,7 +44,7 @@ from tabflow.operators.sampling import oversample, random_split
 from tabflow.functions.columns import null_or_nan_to, truncate_to_long
 from tabflow.schemas import DIAGNOSIS_LABEL, MEASUREMENTS, OUTPATIENT
 from tabflow.session import list_dir, path_exists, work_path
-from tabflow.sources.tables import load_table, table_path
+from tabflow.sources.tables import dataset_token, load_table
 
 LABEL = DIAGNOSIS_LABEL
 OVERSAMPLE_SEED = 2017
@@ -103,19 +102,6 @@ def new_record_features(new_records: DataFrame) -> DataFrame:
     return new_records.withColumn("sex_code", sex_code("Sex")).withColumn("features", feature_array(FEATURES, MISSING))
 
 
-def dataset_token(spark: SparkSession, data_dir: str, tables: list[str]) -> str:
-    """A short fingerprint of input tables (path, size, modification time)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    for name in tables:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
-        fs = path.getFileSystem(conf)
-        for status in fs.listStatus(path) if fs.exists(path) else []:
-            parts.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
-    return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:16]
-
-
 # ---------------------------------------------------------------------------
 # Queries.
 
