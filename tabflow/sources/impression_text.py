@@ -38,22 +38,14 @@ def drop_leading_bom(c: Column) -> Column:
     return F.when(c.startswith(BYTE_ORDER_MARK), c.substr(F.lit(2), F.length(c))).otherwise(c)
 
 
-def file_headers(lines: DataFrame, columns=IMPRESSION_COLUMNS) -> DataFrame:
-    """One row per file with its cleaned header and whether it is usable.
+def attach_headers(lines: DataFrame) -> DataFrame:
+    """Give every line the raw text of its file's line 1 as ``header_line``.
 
-    A header is usable when its space-separated names are exactly the
-    expected columns, each once, in any order; ``_pos_<col>`` gives each
-    column's field position.
+    The header lines (one per file) are joined to all lines of their file;
+    a file without line 1 gets a null header.
     """
-    names = [n for n, _ in columns]
-    header = drop_trailing_cr(drop_leading_bom(F.col("line")))
-    heads = lines.where(F.col("line_no") == 1).select(
-        "file_name", header.alias("header"), drop_trailing_cr(F.col("line")).alias("raw_header"))
-    fields = F.split(F.col("header"), " ", -1)
-    expected = F.array_sort(F.array(*[F.lit(n) for n in names]))
-    heads = heads.withColumn("header_ok", F.array_sort(fields) == expected)
-    return heads.select("file_name", "header", "raw_header", "header_ok",
-                        *[F.array_position(fields, F.lit(n)).cast("int").alias(f"_pos_{n}") for n in names])
+    heads = lines.where(F.col("line_no") == 1).select("file_name", F.col("line").alias("header_line"))
+    return lines.join(heads, "file_name", "left").select("file_name", "line_no", "line", "header_line")
 
 
 def _field_ok(value: Column, dtype: T.DataType) -> Column:
@@ -70,46 +62,56 @@ def _typed(value: Column, dtype: T.DataType) -> Column:
     return value.try_cast(dtype.simpleString())
 
 
-def parse_impression_lines(lines: DataFrame, columns=IMPRESSION_COLUMNS) -> DataFrame:
-    """Every input line with ``status``, ``reason`` and the typed columns.
+def parse_lines_with_header(lines: DataFrame, columns=IMPRESSION_COLUMNS) -> DataFrame:
+    """Classify and type lines that carry their file's ``header_line``.
 
-    Typed columns are filled only for valid lines.
+    The header, with one leading byte-order mark and one trailing carriage
+    return dropped, is usable when its space-separated names are exactly
+    the expected columns, each once, in any order; it then gives each
+    column's field position.  Typed columns are filled only for valid
+    lines.  Only row-level expressions are used, so the same parse serves
+    batch and streaming input.
     """
-    heads = file_headers(lines, columns)
-    body = drop_trailing_cr(F.col("line"))
-    data = lines.where(F.col("line_no") != 1).join(heads, "file_name", "left")
-    data = data.withColumn("_body", body).withColumn("_fields", F.split(F.col("_body"), " ", -1))
+    names = [n for n, _ in columns]
+    header = drop_trailing_cr(drop_leading_bom(F.col("header_line")))
+    raw_header = drop_trailing_cr(F.col("header_line"))
+    head_fields = F.split(header, " ", -1)
+    header_ok = F.coalesce(F.array_sort(head_fields) == F.array_sort(F.array(*[F.lit(n) for n in names])),
+                           F.lit(False))
+    data = lines.withColumns({
+        "_header": header, "_raw_header": raw_header, "_header_ok": header_ok,
+        "_body": drop_trailing_cr(F.col("line")),
+    }).withColumn("_fields", F.split(F.col("_body"), " ", -1))
     n = len(columns)
-    value = {name: F.try_element_at(F.col("_fields"), F.col(f"_pos_{name}")) for name, _ in columns}
+    value = {name: F.try_element_at(F.col("_fields"), F.array_position(head_fields, F.lit(name)).cast("int"))
+             for name, _ in columns}
     bad_field = None
     for name, dtype in reversed(columns):
         cond = ~_field_ok(value[name], dtype)
         bad_field = F.when(cond, F.lit(f"bad value in {name}")) if bad_field is None else \
             F.when(cond, F.lit(f"bad value in {name}")).otherwise(bad_field)
-    reason = (F.when(F.col("header").isNull(), F.lit("file has no header line"))
-               .when(~F.col("header_ok"), F.lit("header does not name the expected columns"))
+    is_header = F.col("line_no") == 1
+    repeated_header = (F.col("_body") == F.col("_header")) | (F.col("_body") == F.col("_raw_header"))
+    reason = (F.when(F.col("header_line").isNull(), F.lit("file has no header line"))
+               .when(~F.col("_header_ok"), F.lit("header does not name the expected columns"))
+               .when(is_header, F.lit("header line"))
                .when(F.col("_body").rlike(BLANK_PATTERN), F.lit("blank line"))
-               .when((F.col("_body") == F.col("header")) | (F.col("_body") == F.col("raw_header")),
-                     F.lit("repeated header"))
+               .when(repeated_header, F.lit("repeated header"))
                .when(F.size(F.col("_fields")) != n,
-                     F.concat(F.lit("expected " + str(n) + " fields, found "), F.size(F.col("_fields")).cast("string")))
+                     F.concat(F.lit(f"expected {n} fields, found "), F.size(F.col("_fields")).cast("string")))
                .otherwise(bad_field))
-    status = (F.when(F.col("header").isNull() | ~F.col("header_ok"), F.lit(QUARANTINED))
-               .when(F.col("_body").rlike(BLANK_PATTERN), F.lit(SKIPPED))
-               .when((F.col("_body") == F.col("header")) | (F.col("_body") == F.col("raw_header")), F.lit(SKIPPED))
+    status = (F.when(F.col("header_line").isNull() | ~F.col("_header_ok"), F.lit(QUARANTINED))
+               .when(is_header | F.col("_body").rlike(BLANK_PATTERN) | repeated_header, F.lit(SKIPPED))
                .when(reason.isNull(), F.lit(VALID))
                .otherwise(F.lit(QUARANTINED)))
-    data = data.withColumn("status", status).withColumn("reason", F.when(status != F.lit(VALID), reason))
+    data = data.withColumn("status", status).withColumn("reason", F.when(F.col("status") != F.lit(VALID), reason))
     typed = [F.when(F.col("status") == VALID, _typed(value[name], dtype)).alias(name) for name, dtype in columns]
-    parsed = data.select("file_name", "line_no", "line", "status", "reason", *typed)
-    headers = lines.where(F.col("line_no") == 1).join(heads.select("file_name", "header_ok"), "file_name", "left")
-    header_rows = headers.select(
-        "file_name", "line_no", "line",
-        F.when(F.col("header_ok"), F.lit(SKIPPED)).otherwise(F.lit(QUARANTINED)).alias("status"),
-        F.when(F.col("header_ok"), F.lit("header line")).otherwise(
-            F.lit("header does not name the expected columns")).alias("reason"),
-        *[F.lit(None).cast(dtype).alias(name) for name, dtype in columns])
-    return parsed.unionByName(header_rows)
+    return data.select("file_name", "line_no", "line", "status", "reason", *typed)
+
+
+def parse_impression_lines(lines: DataFrame, columns=IMPRESSION_COLUMNS) -> DataFrame:
+    """Every input line with ``status``, ``reason`` and the typed columns."""
+    return parse_lines_with_header(attach_headers(lines), columns)
 
 
 def valid_rows(parsed: DataFrame) -> DataFrame:
