@@ -85,6 +85,17 @@ def clean_impressions(impressions: DataFrame, deduplicated: bool = False) -> Dat
     return drop_incomplete(recode_unknown_gender(distinct))
 
 
+def flag_complete(distinct: DataFrame, flag: str = "_complete") -> DataFrame:
+    """Recode unknown gender and add a flag for rows that survive cleaning.
+
+    Meant for distinct rows that are written once and read by several
+    branches: those that need cleaned rows filter on the flag (one boolean
+    column) instead of re-reading every column.
+    """
+    recoded = recode_unknown_gender(distinct)
+    return recoded.withColumn(flag, complete_rows(recoded))
+
+
 def fill_constant(df: DataFrame, value: float, cols: Iterable[str]) -> DataFrame:
     """Replace null and NaN in ``cols`` with ``value``."""
     targets = set(cols)

@@ -16,8 +16,14 @@ from pyspark.sql import functions as F
 
 from tabflow.functions.columns import safe_ratio
 from tabflow.operators.activity import activity_lookup, add_time_parts, attach_activity
-from tabflow.operators.cleaning import clean_impressions, dedup_rows, numeric_columns, recode_unknown_gender
-from tabflow.operators.history import attach_prior_positive, carry_history, history_lookup, purchase_timestamps
+from tabflow.operators.cleaning import clean_impressions, dedup_rows, flag_complete, numeric_columns
+from tabflow.operators.history import (
+    attach_prior_positive,
+    carry_history,
+    history_lookup,
+    prior_positive_lookup,
+    purchase_timestamps,
+)
 from tabflow.operators.lists import add_list_tokens, add_match_counts, add_predicted_pairs, item_list_fanout, item_list_variants
 from tabflow.operators.profile import (
     ENCODING_COLUMNS,
@@ -60,20 +66,57 @@ def prior_purchase_rows(impressions: DataFrame) -> DataFrame:
     return attach_prior_positive(clean_impressions(impressions))
 
 
+TEXT_COLUMNS = ["item_category_list", "item_property_list", "predict_category_property"]
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and continue from the written table.
+
+    Later branches then read only the columns they need instead of
+    recomputing ``df`` (for deduplication: one full-row shuffle, not one
+    per branch), and the written table cuts the lineage.
+    """
+    from tabflow.session import fresh_work_path
+    path = fresh_work_path(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def row_features(rows: DataFrame) -> DataFrame:
+    """Row-level features, computed before any join so the list texts can be dropped.
+
+    ``day``, ``hour``, the two match counts, the ratio and the rebased
+    levels need only the row itself; the texts (up to kilobytes per row)
+    then never enter a shuffle.
+    """
+    return rebase_levels(add_buy_show_rate(add_match_counts(add_time_parts(rows)))).drop(*TEXT_COLUMNS)
+
+
+def history_with_activity(clean: DataFrame, activity: DataFrame) -> DataFrame:
+    """Per (user, item, second): prior purchase count and the user's activity counts.
+
+    The narrow per-second lookup takes the activity counts, so the wide
+    rows need one join for both instead of two.
+    """
+    lookup = add_time_parts(prior_positive_lookup(clean))
+    return lookup.join(activity, ["user_id", "day", "hour"], "left").drop("day", "hour")
+
+
 def training_tables(impressions: DataFrame) -> TrainingTables:
     """Build the training feature table and the lookups scoring reuses.
 
     Order matters and follows the workflow: deduplicate, count activity on
     the distinct rows, then clean, then history, list matches, ratio,
-    rebased levels and item encodings over the cleaned rows.
+    rebased levels and item encodings over the cleaned rows.  The distinct
+    rows are written once and every branch reads them back.
     """
-    distinct = dedup_rows(impressions)
+    distinct = materialize(flag_complete(dedup_rows(impressions)), "distinct_impressions")
     activity = activity_lookup(add_time_parts(distinct))
-    clean = clean_impressions(distinct, deduplicated=True)
+    clean = distinct.where(F.col("_complete")).drop("_complete")
     fallbacks = fallback_values(profile_fallbacks(clean))
     profile = item_profile(clean, fallbacks)
-    rows = attach_prior_positive(attach_activity(add_time_parts(clean), activity))
-    rows = rebase_levels(add_buy_show_rate(add_match_counts(rows)))
+    lookup = history_with_activity(clean, activity)
+    rows = row_features(clean).join(lookup, ["user_id", "item_id", "context_timestamp"], "inner")
     features = rows.join(profile.select("item_id", *ENCODING_COLUMNS), "item_id", "inner")
     features = features.select(*TRAINING_FEATURE_COLUMNS)
     return TrainingTables(features=features, profile=profile, fallbacks=fallbacks,
@@ -88,10 +131,9 @@ def scoring_features(impressions: DataFrame, training: TrainingTables, keep: tup
     stays and an age level of -1 becomes -1001.  ``keep`` names input
     columns to pass through (such as the label of holdout rows).
     """
-    timed = add_time_parts(impressions)
-    rows = attach_activity(timed, activity_lookup(timed))
+    rows = row_features(impressions)
+    rows = attach_activity(rows, activity_lookup(rows))
     rows = carry_history(rows, training.history)
-    rows = rebase_levels(add_buy_show_rate(add_match_counts(rows)))
     rows = apply_item_profile(rows, training.profile, training.fallbacks)
     return rows.select(*SCORING_FEATURE_COLUMNS, *keep)
 
@@ -398,10 +440,11 @@ FROM p GROUP BY user_id, item_id
 
 def activity_history_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cleaned impression: the user's day and hour activity and purchase history."""
-    distinct = dedup_rows(_impressions(spark, data_dir))
+    distinct = materialize(flag_complete(dedup_rows(_impressions(spark, data_dir))), "distinct_impressions")
     activity = activity_lookup(add_time_parts(distinct))
-    clean = add_time_parts(clean_impressions(distinct, deduplicated=True))
-    rows = attach_prior_positive(attach_activity(clean, activity))
+    clean = distinct.where(F.col("_complete")).drop("_complete")
+    rows = add_time_parts(clean).join(history_with_activity(clean, activity),
+                                      ["user_id", "item_id", "context_timestamp"], "inner")
     return rows.select("instance_id", "user_id", "item_id", "context_timestamp", "is_trade", "day", "hour",
                        "user_query_day", "user_query_day_hour", "num_user_buy_item")
 
