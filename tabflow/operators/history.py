@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 USER_ITEM = ("user_id", "item_id")
 
+# Length of the time spans a key's history is split into for the running
+# purchase count; a window task holds at most this many seconds of one key.
+SPAN_SECONDS = 3600
+
 
 def purchase_timestamps(df: DataFrame, keys: Sequence[str] = USER_ITEM, ts: str = "context_timestamp",
                         label: str = "is_trade") -> DataFrame:
@@ -23,15 +27,22 @@ def prior_positive_lookup(df: DataFrame, keys: Sequence[str] = USER_ITEM, ts: st
 
     The rows are first collapsed to one per (key, second) with a flag for
     "some purchase in this second" (a map-side combined aggregate), so
-    several purchases in one second count once and the window below sees
-    at most one row per second of the key's history, however many
-    impressions share that second.
+    several purchases in one second count once.  A very active key is then
+    split by time: the running count runs within one span of
+    ``SPAN_SECONDS`` of one key (at most that many rows per window task),
+    and the purchases of the key's earlier spans are added from a small
+    per-(key, span) table.
     """
     per_second = df.groupBy(*keys, ts).agg(
         F.max(F.when(F.col(label) == 1, F.lit(1)).otherwise(F.lit(0))).alias("_bought"))
-    earlier = Window.partitionBy(*keys).orderBy(ts).rowsBetween(Window.unboundedPreceding, -1)
-    return per_second.select(
-        *keys, ts, F.coalesce(F.sum("_bought").over(earlier), F.lit(0)).cast("bigint").alias(out))
+    per_second = per_second.withColumn("_span", F.floor(F.col(ts) / F.lit(SPAN_SECONDS)))
+    spans = per_second.groupBy(*keys, "_span").agg(F.sum("_bought").alias("_n"))
+    earlier_spans = Window.partitionBy(*keys).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = spans.select(*keys, "_span", F.coalesce(F.sum("_n").over(earlier_spans), F.lit(0)).alias("_off"))
+    earlier = Window.partitionBy(*keys, "_span").orderBy(ts).rowsBetween(Window.unboundedPreceding, -1)
+    within = per_second.withColumn("_in", F.coalesce(F.sum("_bought").over(earlier), F.lit(0)))
+    return within.join(offsets, [*keys, "_span"], "inner").select(
+        *keys, ts, (F.col("_in") + F.col("_off")).cast("bigint").alias(out))
 
 
 def attach_prior_positive(df: DataFrame, keys: Sequence[str] = USER_ITEM, ts: str = "context_timestamp",

@@ -42,6 +42,24 @@ def test_prior_purchase_counts_distinct_earlier_seconds(spark):
         assert [r[0] for r in got.collect()] == [0, 0, 1, 1, 1, 2]
 
 
+def test_prior_purchase_counts_across_hour_spans_match_brute_force(spark):
+    # One user and item over several hours, with purchases on span edges
+    # (3599, 3600, 7200) and a second user whose purchases must not count.
+    events = [(3599, 1), (3600, 1), (3600, 0), (3601, 0), (7199, 0), (7200, 1), (7200, 1),
+              (10800, 0), (0, 1), (14400, 0), (25000, 1), (25001, 0)]
+    rows = [(i, 7, 9, ts, trade) for i, (ts, trade) in enumerate(events)]
+    rows += [(100 + i, 8, 9, ts, 1) for i, ts in enumerate([1, 3600, 9000])]
+    df = spark.createDataFrame(rows, "instance_id long, user_id long, item_id long, context_timestamp long, is_trade int")
+
+    def brute(user: int, ts: int) -> int:
+        return len({t for _, u, _, t, b in rows if u == user and b == 1 and t < ts})
+
+    want = {i: brute(u, ts) for i, u, _, ts, _ in rows}
+    for parts in (1, 4):
+        got = {r.instance_id: r.num_user_buy_item for r in attach_prior_positive(df.repartition(parts)).collect()}
+        assert got == want
+
+
 def test_carry_history_keeps_one_row_per_scoring_row(spark):
     prior = spark.createDataFrame([(7, 9, 0), (7, 9, 2), (7, 9, 1)], "user_id long, item_id long, num_user_buy_item long")
     scoring = spark.createDataFrame([(1, 7, 9), (2, 8, 9)], "instance_id long, user_id long, item_id long")
