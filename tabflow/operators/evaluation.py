@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 EPS = 1e-15
@@ -42,3 +42,32 @@ def prediction_table(df: DataFrame, id_cols: list[str], label: str, prediction:
 def best_trial(trials: DataFrame, metric: str = "accuracy", param: str = "seed") -> DataFrame:
     """The trial with the highest metric; ties go to the smallest parameter."""
     return trials.orderBy(F.desc(metric), F.asc(param)).limit(1)
+
+
+def confusion_counts(df: DataFrame, label: str, prediction: str) -> DataFrame:
+    """Rows per (actual, predicted) class, with the share of the actual class.
+
+    ``share`` of a diagonal cell is the class's recall.  The counts are
+    combined map-side; the share's window runs over the small count table.
+    """
+    pairs = df.groupBy(F.col(label).cast("int").alias("actual"),
+                       F.col(prediction).cast("int").alias("predicted")).agg(F.count(F.lit(1)).alias("rows"))
+    total = F.sum("rows").over(Window.partitionBy("actual"))
+    return pairs.withColumn("share", F.col("rows") / total)
+
+
+def calibration_bins(df: DataFrame, label: str, prob: str, bins: int = 10) -> DataFrame:
+    """Reliability table: rows, mean score and observed rate per score bin.
+
+    Bin ``b`` holds scores in ``[b / bins, (b + 1) / bins)``; a score of
+    exactly 1 falls into the last bin.  Bins without rows are absent.
+    """
+    p = F.col(prob).cast("double")
+    b = F.least(F.floor(p * F.lit(bins)), F.lit(bins - 1)).cast("int")
+    return (df.where(p.isNotNull())
+              .groupBy(b.alias("bin"))
+              .agg(F.count(F.lit(1)).alias("rows"),
+                   F.avg(p).alias("mean_score"),
+                   F.avg(F.col(label).cast("double")).alias("observed_rate"))
+              .withColumns({"lower": F.col("bin") / F.lit(bins), "upper": (F.col("bin") + 1) / F.lit(bins)})
+              .select("bin", "lower", "upper", "rows", "mean_score", "observed_rate"))

@@ -12,7 +12,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabflow.operators.evaluation import EPS, clipped, log_loss_expr
+from tabflow.operators.evaluation import EPS, calibration_bins, clipped, log_loss_expr
 from tabflow.operators.encoding import MISSING, feature_array
 from tabflow.operators.models import fit_conversion_model, score_probability
 from tabflow.plans.conversion import (
@@ -93,6 +93,16 @@ def conversion_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def conversion_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the offline model's purchase probabilities match observed rates.
+
+    The holdout days' scores are grouped into ten equal-width probability
+    bins; per bin, the mean score should be close to the purchase rate.
+    """
+    _, scored = offline_scores(spark, data_dir)
+    return calibration_bins(scored, "is_trade", "predicted_score", bins=10)
+
+
 def conversion_offline_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows, holdout rows and holdout log loss of the offline model."""
     n_train, scored = offline_scores(spark, data_dir)

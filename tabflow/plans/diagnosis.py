@@ -30,7 +30,7 @@ from tabflow.operators.classes import (
     rank_classes,
 )
 from tabflow.operators.encoding import apply_string_codes, feature_array, fit_string_codes, sex_code
-from tabflow.operators.evaluation import accuracy, best_trial, prediction_table
+from tabflow.operators.evaluation import accuracy, best_trial, confusion_counts, prediction_table
 from tabflow.operators.models import (
     FOREST_SEED,
     fit_boosted_ovr,
@@ -382,6 +382,16 @@ def holdout_prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select("record_id", "is_copy", "test", "predict", "test_diagnosis", "predict_diagnosis")
 
 
+def diagnosis_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which diagnoses the forest confuses: holdout rows per actual and predicted class."""
+    table = holdout_prediction_table(spark, data_dir)
+    counts = confusion_counts(table, "test", "predict")
+    codes = label_codes(rank_classes(class_counts(_records(spark, data_dir), LABEL), LABEL), LABEL)
+    counts = decode_labels(counts, codes, LABEL, "actual", "actual_diagnosis")
+    counts = decode_labels(counts, codes, LABEL, "predicted", "predicted_diagnosis")
+    return counts.select("actual", "predicted", "actual_diagnosis", "predicted_diagnosis", "rows", "share")
+
+
 def forest_oob_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-bag accuracy of the forest on the workflow's training rows."""
     train, _ = _split_sides(spark, data_dir)

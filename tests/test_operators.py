@@ -10,7 +10,7 @@ from tabflow.functions.columns import first_parts, overlap_count, predicted_pair
 from tabflow.operators.activity import add_time_parts
 from tabflow.operators.classes import class_counts, decode_labels, label_codes, rank_classes
 from tabflow.operators.encoding import apply_string_codes, fit_string_codes
-from tabflow.operators.evaluation import accuracy, best_trial, log_loss
+from tabflow.operators.evaluation import accuracy, best_trial, calibration_bins, confusion_counts, log_loss
 from tabflow.operators.history import attach_prior_positive, carry_history, history_lookup
 from tabflow.operators.profile import apply_item_profile, fallback_values, item_profile, profile_fallbacks
 from tabflow.operators.sampling import ceil_fraction, oversample, random_split
@@ -167,3 +167,34 @@ def test_metrics(spark):
 def test_columns_kept_in_place(spark):
     df = spark.createDataFrame([(1, 2, 3)], "a long, item_sales_level long, item_pv_level long")
     assert add_buy_show_rate(df).columns == ["a", "item_sales_level", "item_pv_level", "buy_show_rate"]
+
+
+def test_confusion_counts_and_recall_share(spark):
+    rows = [(0, 0), (0, 0), (0, 1), (1, 1), (2, 0), (2, 2), (2, 2), (2, 2)]
+    df = spark.createDataFrame([(float(a), float(p)) for a, p in rows], "label double, prediction double")
+    got = {(r.actual, r.predicted): (r.rows, r.share) for r in confusion_counts(df, "label", "prediction").collect()}
+    want = {}
+    for a, p in rows:
+        want[(a, p)] = want.get((a, p), 0) + 1
+    sizes = {a: sum(1 for x, _ in rows if x == a) for a, _ in rows}
+    assert {k: v[0] for k, v in got.items()} == want
+    for (a, p), (_, share) in got.items():
+        assert share == pytest.approx(want[(a, p)] / sizes[a])
+
+
+def test_calibration_bins_match_brute_force(spark):
+    # Scores on bin edges, a score of exactly 1 and a missing score.
+    rows = [(0, 0.0), (1, 0.1), (0, 0.0999), (1, 0.95), (1, 1.0), (0, 0.5), (1, 0.55), (0, None)]
+    df = spark.createDataFrame(rows, "is_trade int, predicted_score double")
+    got = {r.bin: r for r in calibration_bins(df, "is_trade", "predicted_score", bins=10).collect()}
+    groups = {}
+    for y, p in rows:
+        if p is not None:
+            groups.setdefault(min(int(math.floor(p * 10)), 9), []).append((y, p))
+    assert sorted(got) == sorted(groups)
+    for b, members in groups.items():
+        r = got[b]
+        assert r.rows == len(members)
+        assert r.mean_score == pytest.approx(sum(p for _, p in members) / len(members))
+        assert r.observed_rate == pytest.approx(sum(y for y, _ in members) / len(members))
+        assert (r.lower, r.upper) == pytest.approx((b / 10, (b + 1) / 10))
