@@ -99,20 +99,29 @@ def fit_logistic_ovr(train: DataFrame, n_rows: int, parallelism: int = 4):
     return model
 
 
+# Upper bound on the per-class models fitted at the same time.
+MAX_PARALLEL_FITS = 32
+
+
 def fit_boosted_ovr(train: DataFrame, max_iter: int, max_depth: int, step: float, seed: int,
                     subsample: float = 1.0, feature_fraction: str = "all", min_gain: float = 0.0,
-                    parallelism: int = 8):
+                    parallelism: int | None = None):
     """Multiclass boosting: one binary boosted-tree model per class, best margin wins.
 
-    MLlib's boosted trees are binary, so every class gets its own model
-    (fitted in parallel); each model's raw margin orders the classes the
-    same way as its probability.
+    MLlib's boosted trees are binary, so every class gets its own model;
+    each model's raw margin orders the classes the same way as its
+    probability.  By default all classes (up to ``MAX_PARALLEL_FITS``) are
+    fitted at once: every boosting round is a short distributed job, so a
+    second wave of fits would add a whole sequence of rounds to the wall time.
     """
+    data = training_input(with_vector(train))
+    if parallelism is None:
+        top = data.agg(F.max("label").alias("m")).first()["m"]
+        parallelism = max(1, min(MAX_PARALLEL_FITS, int(top or 0) + 1))
     gbt = GBTClassifier(featuresCol=VECTOR, labelCol="label", maxIter=max_iter, maxDepth=max_depth,
                         stepSize=step, subsamplingRate=subsample, featureSubsetStrategy=feature_fraction,
                         minInfoGain=min_gain, seed=seed)
     ovr = OneVsRest(classifier=gbt, featuresCol=VECTOR, labelCol="label", parallelism=parallelism)
-    data = training_input(with_vector(train))
     model = ovr.fit(data)
     data.unpersist()
     return model
@@ -160,7 +169,7 @@ def oob_accuracy(train: DataFrame, seed: int = FOREST_SEED, num_trees: int = FOR
 
 
 def sweep_forest_seeds(train: DataFrame, test: DataFrame, seeds: Iterable[int], on_result,
-                       parallelism: int = 4) -> None:
+                       parallelism: int = 8) -> None:
     """Fit one forest per seed and report ``(seed, accuracy)`` as each fit ends.
 
     Fits run concurrently from a small thread pool; each is an ordinary
