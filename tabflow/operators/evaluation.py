@@ -71,3 +71,25 @@ def calibration_bins(df: DataFrame, label: str, prob: str, bins: int = 10) -> Da
                    F.avg(F.col(label).cast("double")).alias("observed_rate"))
               .withColumns({"lower": F.col("bin") / F.lit(bins), "upper": (F.col("bin") + 1) / F.lit(bins)})
               .select("bin", "lower", "upper", "rows", "mean_score", "observed_rate"))
+
+
+def class_metrics(df: DataFrame, label: str, prediction: str) -> DataFrame:
+    """Per class: support, predicted rows, true positives, precision, recall and F1.
+
+    Computed from the (actual, predicted) count table, which holds at most
+    one row per pair of classes.  Precision is null for a class never
+    predicted, recall for a class absent from the labels.
+    """
+    counts = confusion_counts(df, label, prediction)
+    support = counts.groupBy(F.col("actual").alias("class")).agg(F.sum("rows").alias("support"))
+    predicted = counts.groupBy(F.col("predicted").alias("class")).agg(F.sum("rows").alias("predicted_rows"))
+    hits = counts.where(F.col("actual") == F.col("predicted")) \
+        .select(F.col("actual").alias("class"), F.col("rows").alias("true_positives"))
+    table = support.join(predicted, "class", "full").join(hits, "class", "left") \
+        .fillna(0, ["support", "predicted_rows", "true_positives"])
+    tp = F.col("true_positives").cast("double")
+    table = table.withColumns({"precision": F.try_divide(tp, F.col("predicted_rows")),
+                               "recall": F.try_divide(tp, F.col("support"))})
+    f1 = F.try_divide(F.lit(2.0) * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall"))
+    return table.withColumn("f1", f1).select("class", "support", "predicted_rows", "true_positives",
+                                             "precision", "recall", "f1")

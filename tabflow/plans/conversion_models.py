@@ -9,7 +9,7 @@ scores the new impressions, writing the submission file.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabflow.operators.evaluation import EPS, calibration_bins, clipped, log_loss_expr
@@ -138,6 +138,21 @@ def online_scores(spark: SparkSession, data_dir: str, model: PipelineModel, trai
     return score_probability(model, features).select("instance_id", "predicted_score")
 
 
+def conversion_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of each of the 29 features in the purchase model trained on the whole log.
+
+    The importances are MLlib's split-gain shares, averaged over the trees
+    and summing to 1; ``rank`` 1 is the most important feature, ties to
+    the earlier feature in model order.
+    """
+    model, _ = load_online_model(spark, data_dir)
+    weights = model.stages[-1].featureImportances.toArray().tolist()
+    rows = [(i, name, float(w)) for i, (name, w) in enumerate(zip(CONVERSION_FEATURES, weights))]
+    table = spark.createDataFrame(rows, "position int, feature string, importance double")
+    order = Window.orderBy(F.desc("importance"), F.asc("position"))
+    return table.withColumn("rank", F.row_number().over(order))
+
+
 def conversion_online_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on the whole labelled log, score every new impression, write the submission."""
     model_dir = train_online_model(spark, data_dir)

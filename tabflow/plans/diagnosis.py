@@ -30,7 +30,7 @@ from tabflow.operators.classes import (
     rank_classes,
 )
 from tabflow.operators.encoding import apply_string_codes, feature_array, fit_string_codes, sex_code
-from tabflow.operators.evaluation import accuracy, best_trial, confusion_counts, prediction_table
+from tabflow.operators.evaluation import accuracy, best_trial, class_metrics, confusion_counts, prediction_table
 from tabflow.operators.models import (
     FOREST_SEED,
     fit_boosted_ovr,
@@ -392,6 +392,23 @@ def diagnosis_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("actual", "predicted", "actual_diagnosis", "predicted_diagnosis", "rows", "share")
 
 
+def diagnosis_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout precision, recall and F1 of the forest per diagnosis, with the class size.
+
+    ``records`` is the diagnosis's row count in the labelled table before
+    any pruning or balancing, so weak classes can be told apart from
+    small ones.
+    """
+    records = _records(spark, data_dir)
+    metrics = class_metrics(holdout_prediction_table(spark, data_dir), "test", "predict")
+    counts = class_counts(records, LABEL)
+    codes = label_codes(rank_classes(counts, LABEL), LABEL)
+    named = decode_labels(metrics.withColumnRenamed("class", "label_code"), codes, LABEL, "label_code", LABEL)
+    named = named.join(counts.select(LABEL, F.col("rows").alias("records")), LABEL, "left")
+    return named.select("label_code", LABEL, "records", "support", "predicted_rows", "true_positives",
+                        "precision", "recall", "f1")
+
+
 def forest_oob_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-bag accuracy of the forest on the workflow's training rows."""
     train, _ = _split_sides(spark, data_dir)

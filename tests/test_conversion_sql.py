@@ -7,6 +7,7 @@ import os
 import pytest
 
 from tabflow.plans import conversion as C
+from tabflow.plans import conversion_reports as R
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows
 
@@ -39,6 +40,8 @@ CASES = [
     (C.scoring_cold_start, C.SCORING_COLD_START_SQL),
     (C.conversion_training_features, C.CONVERSION_TRAINING_FEATURES_SQL),
     (C.conversion_scoring_features, C.CONVERSION_SCORING_FEATURES_SQL),
+    (R.item_daily_conversion, R.ITEM_DAILY_CONVERSION_SQL),
+    (R.shop_conversion_trend, R.SHOP_CONVERSION_TREND_SQL),
 ]
 
 

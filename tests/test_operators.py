@@ -10,7 +10,7 @@ from tabflow.functions.columns import first_parts, overlap_count, predicted_pair
 from tabflow.operators.activity import add_time_parts
 from tabflow.operators.classes import class_counts, decode_labels, label_codes, rank_classes
 from tabflow.operators.encoding import apply_string_codes, fit_string_codes
-from tabflow.operators.evaluation import accuracy, best_trial, calibration_bins, confusion_counts, log_loss
+from tabflow.operators.evaluation import accuracy, best_trial, calibration_bins, class_metrics, confusion_counts, log_loss
 from tabflow.operators.history import attach_prior_positive, carry_history, history_lookup
 from tabflow.operators.profile import apply_item_profile, fallback_values, item_profile, profile_fallbacks
 from tabflow.operators.sampling import ceil_fraction, oversample, random_split
@@ -198,3 +198,26 @@ def test_calibration_bins_match_brute_force(spark):
         assert r.mean_score == pytest.approx(sum(p for _, p in members) / len(members))
         assert r.observed_rate == pytest.approx(sum(y for y, _ in members) / len(members))
         assert (r.lower, r.upper) == pytest.approx((b / 10, (b + 1) / 10))
+
+
+def test_class_metrics_match_brute_force(spark):
+    # Class 3 is predicted but never the label; class 2 is a label never predicted.
+    rows = [(0, 0), (0, 0), (0, 1), (1, 1), (1, 3), (2, 0), (2, 1)]
+    df = spark.createDataFrame([(float(a), float(p)) for a, p in rows], "label double, prediction double")
+    got = {r["class"]: r for r in class_metrics(df, "label", "prediction").collect()}
+    classes = {a for a, _ in rows} | {p for _, p in rows}
+    assert set(got) == classes
+    for c in classes:
+        tp = sum(1 for a, p in rows if a == c and p == c)
+        support = sum(1 for a, _ in rows if a == c)
+        predicted = sum(1 for _, p in rows if p == c)
+        precision = tp / predicted if predicted else None
+        recall = tp / support if support else None
+        r = got[c]
+        assert (r.support, r.predicted_rows, r.true_positives) == (support, predicted, tp)
+        assert r.precision == (pytest.approx(precision) if precision is not None else None)
+        assert r.recall == (pytest.approx(recall) if recall is not None else None)
+        if precision and recall:
+            assert r.f1 == pytest.approx(2 * precision * recall / (precision + recall))
+        else:
+            assert r.f1 is None
