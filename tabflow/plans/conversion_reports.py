@@ -67,3 +67,33 @@ SELECT *, train_purchases / nullif(train_rows, 0) AS train_rate,
        holdout_purchases / nullif(holdout_rows, 0) - train_purchases / nullif(train_rows, 0) AS rate_change
 FROM s
 """
+
+
+def user_conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: impressions, distinct items seen and bought, and time to the first purchase.
+
+    ``seconds_to_first_purchase`` runs from the user's first impression to
+    their first purchase, and is null for users who never bought.
+    """
+    rows = dedup_rows(_impressions(spark, data_dir)).select("user_id", "item_id", "context_timestamp", "is_trade")
+    bought = F.col("is_trade") == F.lit(1)
+    funnel = rows.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("impressions"),
+        F.countDistinct("item_id").alias("items_seen"),
+        F.countDistinct(F.when(bought, F.col("item_id"))).alias("items_bought"),
+        F.sum(bought.cast("bigint")).alias("purchases"),
+        F.min("context_timestamp").alias("first_seen"),
+        F.min(F.when(bought, F.col("context_timestamp"))).alias("first_purchase"))
+    return funnel.withColumn("seconds_to_first_purchase", F.col("first_purchase") - F.col("first_seen"))
+
+
+USER_CONVERSION_FUNNEL_SQL = """
+WITH d AS (SELECT DISTINCT * FROM ad_impressions)
+SELECT user_id, count(*) AS impressions, count(DISTINCT item_id) AS items_seen,
+       count(DISTINCT CASE WHEN is_trade = 1 THEN item_id END) AS items_bought,
+       sum(CASE WHEN is_trade = 1 THEN 1 ELSE 0 END) AS purchases,
+       min(context_timestamp) AS first_seen,
+       min(CASE WHEN is_trade = 1 THEN context_timestamp END) AS first_purchase,
+       min(CASE WHEN is_trade = 1 THEN context_timestamp END) - min(context_timestamp) AS seconds_to_first_purchase
+FROM d GROUP BY user_id
+"""

@@ -42,6 +42,7 @@ CASES = [
     (C.conversion_scoring_features, C.CONVERSION_SCORING_FEATURES_SQL),
     (R.item_daily_conversion, R.ITEM_DAILY_CONVERSION_SQL),
     (R.shop_conversion_trend, R.SHOP_CONVERSION_TREND_SQL),
+    (R.user_conversion_funnel, R.USER_CONVERSION_FUNNEL_SQL),
 ]
 
 
