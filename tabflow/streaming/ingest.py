@@ -1,11 +1,14 @@
 """Streaming ingest of uploaded impression text lines and of patient workbooks.
 
 Impression lines arrive in any order, and a file's header may arrive after
-its data lines.  A stateful step keyed by file name holds a file's lines
-until its header is known (``applyInPandasWithState``); from then on each
-line leaves with the header attached and is parsed by the same Spark SQL
-expressions as the batch ingest.  State per file is bounded by the file's
-size and shrinks to the header once it arrives.
+its data lines.  A stateful step holds a file's lines until its header is
+known (``applyInPandasWithState``); from then on each line leaves with the
+header attached and is parsed by the same Spark SQL expressions as the
+batch ingest.  The state is keyed by (file, salt): data lines are spread
+over ``LINE_SALTS`` salts by a hash of their line number and the header is
+copied to every salt, so one very large file is held and released by many
+groups instead of one, and each group's state shrinks to the header once
+it arrives.
 
 Workbooks arrive as binary rows; streaming deduplication on the file name
 lets each file through once, and the executor-side decoder of the batch
@@ -23,6 +26,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tabflow.sources.impression_text import (
@@ -35,13 +39,19 @@ from tabflow.sources.workbooks import decode_workbooks, quarantined_rows, record
 from tabflow.streaming.common import AppendLog, run_available
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
+# Groups a file's lines are spread over while they wait for the header.
+LINE_SALTS = 64
 RELEASED_SCHEMA = "file_name string, line_no bigint, line string, header_line string"
 HELD_SCHEMA = "header_line string, held_no array<bigint>, held_line array<string>"
 WORKBOOK_SCHEMA = "file_name string, uploaded_at timestamp, content binary"
 
 
 def release_lines(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Hold a file's lines until its header (line 1) has arrived, then release them with it."""
+    """Hold one salt of a file's lines until the header (line 1) is known, then release them with it.
+
+    Rows flagged ``_echo`` are copies of the header sent to this salt only
+    to supply the header text; they are never released as lines.
+    """
     file_name = key[0]
     header, held_no, held_line = (None, [], [])
     if state.exists:
@@ -52,6 +62,7 @@ def release_lines(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
         first = new[new["line_no"] == 1]
         if len(first):
             header = first["line"].iloc[0]
+    new = new[~new["_echo"]]
     if header is None:
         state.update((None, held_no + new["line_no"].tolist(), held_line + new["line"].tolist()))
         return
@@ -65,10 +76,23 @@ def release_lines(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     yield out
 
 
-def parsed_line_stream(lines: DataFrame) -> DataFrame:
+def salted_lines(lines: DataFrame, salts: int = LINE_SALTS) -> DataFrame:
+    """Lines keyed by (file, salt), with the header also copied to every other salt as an echo."""
+    first = F.col("line_no") == F.lit(1)
+    data = lines.where(~first).select(
+        "file_name", "line_no", "line",
+        F.pmod(F.xxhash64(F.col("line_no")), F.lit(salts)).cast("int").alias("_salt"),
+        F.lit(False).alias("_echo"))
+    headers = lines.where(first).select(
+        "file_name", "line_no", "line",
+        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"))
+    return data.unionByName(headers.withColumn("_echo", F.col("_salt") != F.lit(0)))
+
+
+def parsed_line_stream(lines: DataFrame, salts: int = LINE_SALTS) -> DataFrame:
     # The state function travels with the task, so executors need no copy of this package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    released = lines.groupBy("file_name").applyInPandasWithState(
+    released = salted_lines(lines, salts).groupBy("file_name", "_salt").applyInPandasWithState(
         release_lines, RELEASED_SCHEMA, HELD_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     return parse_lines_with_header(released)
 
