@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabflow.functions.columns import day_of_month, hour_of_day, local_time, time_text
@@ -36,12 +36,13 @@ def daily_counts(df: DataFrame, entity: str = "user_id") -> DataFrame:
 def activity_lookup(df: DataFrame, entity: str = "user_id") -> DataFrame:
     """Both counts keyed by (entity, day, hour).
 
-    The daily count is summed from the much smaller hourly table, so the
-    rows are aggregated once.
+    The daily count is summed over the much smaller hourly table with a
+    window per (entity, day), which holds at most 24 rows, so the rows are
+    scanned and aggregated once.
     """
     hourly = hourly_counts(df, entity)
-    daily = hourly.groupBy(entity, "day").agg(F.sum("user_query_day_hour").alias("user_query_day"))
-    return hourly.join(daily, [entity, "day"], "inner")
+    per_day = Window.partitionBy(entity, "day")
+    return hourly.withColumn("user_query_day", F.sum("user_query_day_hour").over(per_day))
 
 
 def attach_activity(df: DataFrame, lookup: DataFrame, entity: str = "user_id") -> DataFrame:

@@ -33,14 +33,23 @@ def prior_positive_lookup(df: DataFrame, keys: Sequence[str] = USER_ITEM, ts: st
     and the purchases of the key's earlier spans are added from a small
     per-(key, span) table.
     """
-    per_second = df.groupBy(*keys, ts).agg(
+    # Rows with a null key or second never match a lookup row; dropping
+    # them here also gives both uses of ``within`` below the same filters,
+    # so Spark computes it once and reuses the exchange.
+    known = F.col(ts).isNotNull()
+    for k in keys:
+        known = known & F.col(k).isNotNull()
+    per_second = df.where(known).groupBy(*keys, ts).agg(
         F.max(F.when(F.col(label) == 1, F.lit(1)).otherwise(F.lit(0))).alias("_bought"))
     per_second = per_second.withColumn("_span", F.floor(F.col(ts) / F.lit(SPAN_SECONDS)))
-    spans = per_second.groupBy(*keys, "_span").agg(F.sum("_bought").alias("_n"))
-    earlier_spans = Window.partitionBy(*keys).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = spans.select(*keys, "_span", F.coalesce(F.sum("_n").over(earlier_spans), F.lit(0)).alias("_off"))
     earlier = Window.partitionBy(*keys, "_span").orderBy(ts).rowsBetween(Window.unboundedPreceding, -1)
     within = per_second.withColumn("_in", F.coalesce(F.sum("_bought").over(earlier), F.lit(0)))
+    # A span's total is the running count after its last second.  Taking it
+    # from the window's output (already partitioned by key and span) lets
+    # both uses of ``within`` share one shuffle.
+    spans = within.groupBy(*keys, "_span").agg(F.max(F.col("_in") + F.col("_bought")).alias("_n"))
+    earlier_spans = Window.partitionBy(*keys).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = spans.select(*keys, "_span", F.coalesce(F.sum("_n").over(earlier_spans), F.lit(0)).alias("_off"))
     return within.join(offsets, [*keys, "_span"], "inner").select(
         *keys, ts, (F.col("_in") + F.col("_off")).cast("bigint").alias(out))
 
