@@ -10,11 +10,16 @@ from pyspark.sql import SparkSession
 
 # Settings every job benefits from: adaptive execution re-plans joins and
 # partition counts at runtime, splits skewed join partitions and keeps the
-# UI (a web server) off.
+# UI (a web server) off.  Streaming state (exact deduplication keys, held
+# lines, running counts) lives in RocksDB on local disk with changelog
+# checkpoints, so large state is not held on the JVM heap.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
