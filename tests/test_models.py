@@ -55,3 +55,34 @@ def test_online_scores_cover_every_row(spark):
     assert scores.count() == stored.count() == scores.select("instance_id").distinct().count()
     assert scores.where((F.col("predicted_score") < 0) | (F.col("predicted_score") > 1)
                         | F.col("predicted_score").isNull()).count() == 0
+
+
+def test_class_metrics_agree_with_the_confusion_table_and_accuracy(spark):
+    data_dir = os.path.join(data_root(), "sf0.01")
+    metrics = diagnosis.diagnosis_class_metrics(spark, data_dir).collect()
+    confusion = diagnosis.diagnosis_confusion_matrix(spark, data_dir).collect()
+    holdout = diagnosis.holdout_split(spark, data_dir).where("split = 'test'").count()
+    assert sum(r.support for r in metrics) == sum(r.predicted_rows for r in metrics) == holdout
+    assert sum(r.rows for r in confusion) == holdout
+    hits = sum(r.rows for r in confusion if r.actual == r.predicted)
+    assert sum(r.true_positives for r in metrics) == hits
+    acc = diagnosis.forest_holdout_accuracy(spark, data_dir).first().accuracy
+    assert abs(hits / holdout - acc) < 1e-12
+    # Only kept classes (more than five records) reach the holdout.
+    assert all(r.records > 5 for r in metrics)
+
+
+def test_calibration_covers_every_holdout_row(spark):
+    data_dir = os.path.join(data_root(), "sf0.01")
+    bins = conversion_models.conversion_score_calibration(spark, data_dir).collect()
+    scored = conversion_models.conversion_holdout_scores(spark, data_dir)
+    assert sum(r.rows for r in bins) == scored.count()
+    for r in bins:
+        assert r.lower <= r.mean_score <= r.upper and 0.0 <= r.observed_rate <= 1.0
+
+
+def test_feature_importances_rank_all_features(spark):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    rows = conversion_models.conversion_feature_importance(spark, data_dir).collect()
+    assert len(rows) == 29 and sorted(r.rank for r in rows) == list(range(1, 30))
+    assert abs(sum(r.importance for r in rows) - 1.0) < 1e-9
