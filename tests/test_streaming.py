@@ -68,3 +68,30 @@ def test_lines_wait_for_their_header(spark, tmp_out):
     assert [(r.line_no, r.reason) for r in ingest.ingested_quarantine(spark, out).collect()] == \
         [(3, "expected 24 fields, found 23")]
     assert os.path.isdir(ck)
+
+
+def test_large_file_spread_over_salts_releases_each_line_once(spark, tmp_out):
+    src, out, ck = f"{tmp_out}/src", f"{tmp_out}/out", f"{tmp_out}/ck"
+    names = " ".join(n for n, _ in IMPRESSION_COLUMNS)
+    schema = "file_name string, line_no bigint, line string"
+
+    def line(i: int) -> str:
+        # A made-up data line whose instance id is its line number.
+        return " ".join([str(i), "2", "c", "p", "3", "4", "5", "6", "7", "8", "9", "1", "1003", "2002", "3005",
+                         "1795568399", "c:p", "10", "11", "0.5", "5001", "0.9", "0.8", "0.7"])
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        early = [("big", i, line(i)) for i in range(2, 152)]
+        spark.createDataFrame(early, schema).write.parquet(f"{src}/a")
+        ingest.run_impression_ingest(spark, f"{src}/*", out, ck)
+        late = [("big", 1, names)] + [("big", i, line(i)) for i in range(152, 202)]
+        spark.createDataFrame(late, schema).write.parquet(f"{src}/b")
+        ingest.run_impression_ingest(spark, f"{src}/*", out, ck)
+    finally:
+        spark.conf.set(key, before)
+    rows = ingest.ingested_rows(spark, out).collect()
+    assert sorted(r.line_no for r in rows) == list(range(2, 202))
+    assert all(r.instance_id == r.line_no for r in rows)
