@@ -95,3 +95,17 @@ def test_large_file_spread_over_salts_releases_each_line_once(spark, tmp_out):
     rows = ingest.ingested_rows(spark, out).collect()
     assert sorted(r.line_no for r in rows) == list(range(2, 202))
     assert all(r.instance_id == r.line_no for r in rows)
+
+
+def test_salted_lines_copy_the_header_to_every_salt(spark):
+    schema = "file_name string, line_no bigint, line string"
+    # Made-up lines of two files; only the line numbers matter here.
+    rows = [("f", i, f"l{i}") for i in range(1, 40)] + [("g", 1, "h"), ("g", 2, "x")]
+    salted = ingest.salted_lines(spark.createDataFrame(rows, schema), salts=8).collect()
+    for name in ("f", "g"):
+        headers = [r for r in salted if r.file_name == name and r.line_no == 1]
+        assert sorted(r._salt for r in headers) == list(range(8))
+        assert sum(1 for r in headers if not r._echo) == 1
+    data = [(r.file_name, r.line_no) for r in salted if r.line_no != 1]
+    assert sorted(data) == sorted((f, n) for f, n, _ in rows if n != 1)
+    assert all(not r._echo and 0 <= r._salt < 8 for r in salted if r.line_no != 1)
