@@ -58,8 +58,9 @@ def exact_duplicates(docs: DataFrame, chunk_hash: Callable[[Column], Column] = F
     recipes = stored(texts.select(
         "doc_id", "key", F.sha2(F.col("text"), 256).alias("text_sha256"), F.monotonically_increasing_id().alias("row"),
         F.transform(chunks(F.col("text")), identifier).alias("recipe")), "recipes")
-    groups = recipes.groupBy("recipe").agg(
-        F.max(F.struct("doc_id", "row")).alias("keep"), F.count("*").alias("group_size"))
+    # Stored first, so that the join can split a group that holds very many rows.
+    groups = stored(recipes.groupBy("recipe").agg(
+        F.max(F.struct("doc_id", "row")).alias("keep"), F.count("*").alias("group_size")), "recipe_groups")
     return recipes.join(groups, "recipe").select(
         "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("keep.row")).alias("kept"), "text_sha256", "key")
