@@ -175,7 +175,9 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, cro
     parts = texts.select("row", F.explode("stretches").alias("s")).select("row", "s.*")
     shared = parts.groupBy("anchor").agg(
         F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high")).where("n > 1")
-    likely = stored(parts.join(shared.select("anchor", (F.col("low") != F.col("high")).alias("mixed")), "anchor"), "stretches")
+    # Stored first, as are the kinds below, so that the joins can split an anchor with very many places.
+    shared = stored(shared.select("anchor", (F.col("low") != F.col("high")).alias("mixed")), "shared_anchors")
+    likely = stored(parts.join(shared, "anchor"), "stretches")
 
     kinds = likely.groupBy("anchor", "whole").agg(
         F.count("*").alias("n"), F.max("mixed").alias("mixed"), F.min(F.struct("row", "first", "last")).alias("one"))
