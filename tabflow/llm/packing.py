@@ -8,7 +8,8 @@ remaining capacities finds that window.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -17,38 +18,67 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.llm.common import stored
+from tabflow.llm.token_counts import END, word_end_vocabulary
 
 #: Words whose token ids a task remembers before it starts afresh.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
+#: How the tokenizer file splits text into words.
+PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 #: Pieces packed together in one task; larger tables get more groups.
 GROUP_PIECES = 50_000
 
 
+def word_encoder(tokenizer_json: str) -> Callable[[bytes], bytes]:
+    """The token ids (unsigned 32-bit, little-endian) of a word without white space.
+
+    ``tokenizer_json`` is the content of a ``tokenizers`` file for byte pairs in lower
+    case with ``</w>`` at word ends.  Words of Latin-1 characters, which need no
+    Unicode normalisation, take a path that is several times faster: the end of
+    a word is written as byte 255, which no UTF-8 text holds, and the pairs merge
+    in ``tiktoken``.  All other words go through ``tokenizers`` itself.
+    """
+    import regex
+    import tiktoken
+
+    pieces = word_end_vocabulary(tokenizer_json)
+    ranks = {bytes(255 if s == END else s for s in piece): number for piece, number in pieces.items()}
+    merge = tiktoken._tiktoken.CoreBPE(ranks, {}, "(?s).+").encode_single_piece
+    parts, whole = regex.compile(PARTS), []
+
+    def encode(word: bytes) -> bytes:
+        text = word.decode()
+        if max(text) > "\xff":
+            if not whole:
+                from tokenizers import Tokenizer
+
+                whole.append(Tokenizer.from_str(tokenizer_json))
+                whole[0].encode_special_tokens = True
+            return np.array(whole[0].encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", [i for part in parts.findall(text.lower()) for i in merge(part.encode() + b"\xff")]).tobytes()
+
+    return encode
+
+
 def token_pieces(docs: DataFrame, tokenizer_json: str, window: int, end_id: int) -> DataFrame:
     """The token ids of whole documents, cut into pieces of at most ``window`` ids.
 
-    ``tokenizer_json`` is the content of a ``tokenizers`` file whose words never
-    span white space.  Each document ends with ``end_id``, so an empty or null
+    ``tokenizer_json`` is described at ``word_encoder``.  Each document ends with ``end_id``, so an empty or null
     text has one id.  Returns ``doc_id``, ``start`` (ids before the piece),
     ``length``, ``ids`` (unsigned 32-bit, little-endian) and ``doc_tokens``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.encode_special_tokens = True
+        encode = word_encoder(shared.value)
         end, known = np.array([end_id], "<u4").tobytes(), {}
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 words = (text.as_py() or "").encode().split()
-                if new := [w for w in dict.fromkeys(words) if w not in known]:
-                    if len(known) > CACHED_WORDS:
-                        known.clear()
-                        new = list(dict.fromkeys(words))
-                    codes = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-                    known.update(zip(new, (np.array(c.ids, "<u4").tobytes() for c in codes)))
+                if len(known) > CACHED_WORDS:
+                    known.clear()
+                for word in words:
+                    if word not in known:
+                        known[word] = encode(word)
                 ids = b"".join([known[w] for w in words]) + end
                 pieces = [ids[i:i + 4 * window] for i in range(0, len(ids), 4 * window)]
                 yield pa.RecordBatch.from_pydict({

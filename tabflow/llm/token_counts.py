@@ -9,7 +9,7 @@ the pieces.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 END = 256  # the symbol after a word's last byte
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 
 
 class Automaton(NamedTuple):
@@ -46,7 +46,7 @@ class Automaton(NamedTuple):
         return count
 
 
-def automaton(vocabulary: list[tuple[int, ...]]) -> Automaton:
+def automaton(vocabulary: Iterable[tuple[int, ...]]) -> Automaton:
     """Build the automaton for pieces given as tuples of symbols.
 
     The piece ``(END,)``, if given, costs nothing: any piece may then end a word.
@@ -90,25 +90,25 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
-def word_end_vocabulary(tokenizer_json: str, suffix: str = "</w>") -> list[tuple[int, ...]]:
-    """Pieces of a byte-level vocabulary that marks word ends with ``suffix``."""
+def word_end_vocabulary(tokenizer_json: str, suffix: str = "</w>") -> dict[tuple[int, ...], int]:
+    """Pieces of a byte-level vocabulary that marks word ends with ``suffix``, and their ids."""
     letters, model = byte_letters(), json.loads(tokenizer_json)["model"]["vocab"]
-    pieces = [(END,)]
-    for piece in model:
+    pieces = {}
+    for piece, number in model.items():
         stem = piece.removesuffix(suffix)
         if stem and all(c in letters for c in stem):
-            pieces.append((*(letters[c] for c in stem), *([END] if piece != stem else [])))
+            pieces[(*(letters[c] for c in stem), *([END] if piece != stem else []))] = number
     return pieces
 
 
-def token_counts(docs: DataFrame, vocabulary: list[tuple[int, ...]]) -> DataFrame:
+def token_counts(docs: DataFrame, vocabulary: Iterable[tuple[int, ...]]) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_tokens`` and ``n_unknown`` for every document.
 
     Words are separated by ASCII white space, with A-Z in lower case.  A word
     that the vocabulary cannot spell counts as one token and as unknown.  Null
     and empty texts have no words.  Other columns of ``docs`` are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(automaton(vocabulary))
+    shared = docs.sparkSession.sparkContext.broadcast(automaton([(END,), *vocabulary]))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine, known = Automaton(*shared.value), {}

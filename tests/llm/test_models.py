@@ -104,6 +104,16 @@ def test_pieces_hold_every_token_once(spark):
     assert packing.packed_documents(documents(spark, []), json).count() == 0
 
 
+def test_word_encoder_equals_the_tokenizer():
+    encode, tokenizer = packing.word_encoder(queries.tokenizer_json()), Tokenizer.from_str(queries.tokenizer_json())
+    tokenizer.encode_special_tokens = True
+    rng = random.Random(3)
+    letters = [*map(chr, range(33, 127)), *map(chr, range(161, 256)), *"ΣσςİıŁ中文ｆ́̈٣½Ⅳ<|endoftext|>'s'll"]
+    for _ in range(20_000):
+        word = "".join(rng.choices(letters, k=rng.randint(1, 9)))
+        assert np.frombuffer(encode(word.encode()), "<u4").tolist() == tokenizer.encode(word, add_special_tokens=False).ids, word
+
+
 def test_best_fit_decreasing_matches_a_plain_search():
     lengths = np.array(random.Random(6).choices(range(1, 65), k=500))
     windows = []
@@ -129,7 +139,7 @@ def greedy(word, pieces):
 
 def test_token_counts_match_greedy_search(spark):
     vocabulary = token_counts.word_end_vocabulary(queries.tokenizer_json())
-    pieces, machine = set(vocabulary), token_counts.automaton(vocabulary)
+    pieces, machine = {(token_counts.END,), *vocabulary}, token_counts.automaton(vocabulary)
     rows = corpus(7)
     got = Counter(tuple(r) for r in token_counts.token_counts(documents(spark, rows), vocabulary).collect())
     expected = Counter()
