@@ -33,7 +33,7 @@ SPELLED_AT_ONCE = 4 << 20
 KINDS = 6
 KIND_BUCKETS = 4096
 #: Texts that the search for kinds looks at, on average; all texts are then assigned and counted.
-KIND_SAMPLE = 4000
+KIND_SAMPLE = 2000
 #: Weight of the whole corpus within a kind's word shares.
 COMMON = 0.02
 
@@ -79,7 +79,7 @@ def with_kinds(table: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["counts"])
 
     sample = sorted(known.where(place < share).select("text").mapInArrow(hashed, "counts binary").toArrow()["counts"].to_pylist())
-    counts = np.frombuffer(b"".join(sample) or bytes(4 * KIND_BUCKETS), "<u4").reshape(-1, KIND_BUCKETS).astype(np.float64)
+    counts = np.frombuffer(b"".join(sample) or bytes(4 * KIND_BUCKETS), "<u4").reshape(-1, KIND_BUCKETS).astype(np.float32)
     kinds = session.broadcast(text_kinds(counts))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
