@@ -21,7 +21,7 @@ from tabflow.llm.common import stored
 from tabflow.llm.token_counts import END, word_end_vocabulary
 
 #: Words whose token ids a task remembers before it starts afresh.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 300_000
 #: How the tokenizer file splits text into words.
 PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 #: Pieces packed together in one task; larger tables get more groups.
@@ -73,7 +73,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, window: int, end_id: int)
         end, known = np.array([end_id], "<u4").tobytes(), {}
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                words = (text.as_py() or "").encode().split()
+                words = (text.as_py() or "").encode().lower().split()
                 if len(known) > CACHED_WORDS:
                     known.clear()
                 for word in words:
