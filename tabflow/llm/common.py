@@ -49,9 +49,11 @@ def without_dropped(docs: DataFrame, decisions: DataFrame, once: bool = False) -
     """
     plan = decisions.groupBy("key").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
     plan = stored(plan.where("NOT kept OR n > 1" if once else "NOT kept"), "dropped")
-    match = row_key(docs["doc_id"], docs["text"]) == plan["key"]
-    rest = docs.join(plan, match, "left_anti")
+    key = row_key(docs["doc_id"], docs["text"])
+    # Merged at any size: the list of dropped keys grows with the corpus.
+    rest = docs.join(plan.hint("merge"), key == plan["key"], "left_anti")
     if not once:
         return rest
-    repeated = docs.join(plan.where("kept"), match, "left_semi").withColumn("_repeated_key", row_key(F.col("doc_id"), F.col("text")))
+    again = stored(plan.where("kept"), "repeated")
+    repeated = docs.join(again, key == again["key"], "left_semi").withColumn("_repeated_key", row_key(F.col("doc_id"), F.col("text")))
     return rest.unionByName(repeated.dropDuplicates(["_repeated_key"]).drop("_repeated_key"))
