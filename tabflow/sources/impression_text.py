@@ -19,8 +19,8 @@ from tabflow.schemas import IMPRESSION_COLUMNS
 
 # Accepted text of numeric fields: an optional minus sign and ASCII digits,
 # for doubles optionally followed by a point and more digits.
-LONG_PATTERN = r"^-?[0-9]+$"
-DOUBLE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+LONG_PATTERN = r"\A-?[0-9]+\z"
+DOUBLE_PATTERN = r"\A-?[0-9]+(\.[0-9]+)?\z"
 BLANK_PATTERN = r"^\s*$"
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -80,11 +80,14 @@ def parse_lines_with_header(lines: DataFrame, columns=IMPRESSION_COLUMNS) -> Dat
                            F.lit(False))
     data = lines.withColumns({
         "_header": header, "_raw_header": raw_header, "_header_ok": header_ok,
-        "_body": drop_trailing_cr(F.col("line")),
+        "_names": head_fields, "_body": drop_trailing_cr(F.col("line")),
     }).withColumn("_fields", F.split(F.col("_body"), " ", -1))
+    # The fields in column order, found once per line.
+    ordered = F.transform(F.array(*[F.lit(name) for name in names]),
+                          lambda name: F.try_element_at(F.col("_fields"), F.array_position(F.col("_names"), name).cast("int")))
+    data = data.withColumn("_values", F.when(F.col("_header_ok"), ordered))
     n = len(columns)
-    value = {name: F.try_element_at(F.col("_fields"), F.array_position(head_fields, F.lit(name)).cast("int"))
-             for name, _ in columns}
+    value = {name: F.get(F.col("_values"), F.lit(i)) for i, name in enumerate(names)}
     bad_field = None
     for name, dtype in reversed(columns):
         cond = ~_field_ok(value[name], dtype)

@@ -133,11 +133,14 @@ def _cell_value(cell: ET.Element, shared: list[str]):
 
 
 def sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, tuple]]]:
-    """``(row number, {column index: value})`` for every row of the first sheet."""
+    """``(row number, {column index: value})`` for every row of the first sheet.
+
+    A cell without a value is None.  A workbook without a first sheet is an error.
+    """
     z = zipfile.ZipFile(io.BytesIO(content))
     sheet, shared_part = _workbook_parts(z)
     if sheet is None or sheet not in set(z.namelist()):
-        return
+        raise KeyError("first sheet")
     shared = []
     if shared_part and shared_part in set(z.namelist()):
         shared = [_rich_text(si) for si in ET.fromstring(z.read(shared_part)).iter(_q("si"))]
@@ -155,9 +158,7 @@ def sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, tuple]]]:
                 ref = cell.get("r")
                 idx = _column_index(ref) if ref else None
                 col = idx if idx is not None else col + 1
-                value = _cell_value(cell, shared)
-                if value is not None:
-                    cells[col] = value
+                cells[col] = _cell_value(cell, shared)
             elem.clear()
             yield row_no, cells
 
@@ -167,22 +168,25 @@ def _whole_number(value) -> int | None:
         return None
     kind, v = value
     if kind == "num":
-        if math.isfinite(v) and float(v).is_integer():
-            return int(v)
-        return None
+        return _in_range(int(v)) if math.isfinite(v) and float(v).is_integer() else None
     text = v.strip()
     if text and (text.isascii() and (text.isdigit() or (text[0] == "-" and text[1:].isdigit()))):
-        return int(text)
+        return _in_range(int(text)) if len(text) < 21 else None
     return None
 
 
+def _in_range(number: int) -> int | None:
+    """``number`` if 64 bits hold it, else None."""
+    return number if -(1 << 63) <= number < 1 << 63 else None
+
+
 def decode_workbook(file_name: str, content: bytes) -> list[dict]:
     """Records and quarantined rows of one workbook, as dictionaries."""
     out = []
     header: dict[int, str] = {}
     for row_no, cells in sheet_rows(content):
         if row_no == 1:
-            header = {i: (v[1] if v[0] == "text" else repr(v[1])) for i, v in cells.items()}
+            header = {i: (v[1] if v[0] == "text" else repr(v[1])) for i, v in cells.items() if v is not None}
             continue
         if not cells:
             continue
@@ -209,15 +213,16 @@ def _number_text(x: float) -> str:
 
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     columns = [c.split(" ")[0] for c in DECODED_SCHEMA.split(", ")]
-    for batch in batches:
-        rows = []
-        for file_name, content in zip(batch["file_name"], batch["content"]):
-            try:
-                rows.extend(decode_workbook(file_name, bytes(content)))
-            except (zipfile.BadZipFile, ET.ParseError, KeyError) as err:
-                rows.append({"file_name": file_name, "row_no": 0, "status": "quarantined",
-                             "reason": f"unreadable workbook: {type(err).__name__}"})
+    files = ((name, content) for batch in batches for name, content in zip(batch["file_name"], batch["content"]))
+    for file_name, content in files:
+        try:
+            rows = decode_workbook(file_name, bytes(content))
+        except (zipfile.BadZipFile, ET.ParseError, KeyError) as err:
+            rows = [{"file_name": file_name, "row_no": 0, "status": "quarantined",
+                     "reason": f"unreadable workbook: {type(err).__name__}"}]
         frame = pd.DataFrame(rows, columns=columns)
+        for text in ("file_name", "status", "reason", *TEXT_FIELDS):
+            frame[text] = frame[text].astype(object).where(frame[text].notna(), None)
         frame["row_no"] = frame["row_no"].astype("Int64")
         frame["record_id"] = frame["record_id"].astype("Int64")
         for m in MEASUREMENTS:

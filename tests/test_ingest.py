@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tabflow.schemas import IMPRESSION_COLUMNS, MEASUREMENTS
 from tabflow.sources.impression_text import QUARANTINED, SKIPPED, VALID, parse_impression_lines
-from tabflow.sources.workbooks import decode_workbooks
+from tabflow.sources.workbooks import _whole_number, decode_workbooks
 from tests.conftest import data_root
 
 NAMES = [n for n, _ in IMPRESSION_COLUMNS]
@@ -87,6 +87,9 @@ def test_line_rules_on_made_up_lines(spark):
         ("a.txt", 8, " ".join(["\uff11"] + good[1:])),
         ("a.txt", 9, " ".join(["99999999999999999999"] + good[1:])),
         ("a.txt", 10, " ".join(good[:2] + [""] + good[3:])),
+        ("a.txt", 11, " ".join(good) + "\r\r"),
+        ("a.txt", 12, " ".join(good) + "\n"),
+        ("a.txt", 13, " ".join(["1\n"] + good[1:])),
         ("b.txt", 1, " ".join(reversed(NAMES))),
         ("b.txt", 2, " ".join(reversed(good))),
         ("c.txt", 1, "instance_id item_id"),
@@ -96,6 +99,7 @@ def test_line_rules_on_made_up_lines(spark):
     parsed = {(r.file_name, r.line_no): r for r in parse_impression_lines(lines).collect()}
     status = {k: v.status for k, v in parsed.items()}
     assert status == {
+        ("a.txt", 11): QUARANTINED, ("a.txt", 12): QUARANTINED, ("a.txt", 13): QUARANTINED,
         ("a.txt", 1): SKIPPED, ("a.txt", 2): VALID, ("a.txt", 3): VALID, ("a.txt", 4): QUARANTINED,
         ("a.txt", 5): SKIPPED, ("a.txt", 6): SKIPPED, ("a.txt", 7): QUARANTINED, ("a.txt", 8): QUARANTINED,
         ("a.txt", 9): QUARANTINED, ("a.txt", 10): QUARANTINED, ("b.txt", 1): SKIPPED, ("b.txt", 2): VALID,
@@ -179,6 +183,21 @@ def test_workbook_decoding(spark):
     assert rows[5].status == "valid" and rows[5].potassium == 4.1 and rows[5].Sex is None
 
 
+def test_record_ids_must_fit_64_bits():
+    assert _whole_number(("num", 1e300)) is None and _whole_number(("text", "9" * 19)) is None
+    assert _whole_number(("num", 12.0)) == 12 and _whole_number(("text", "-7")) == -7
+
+
+def test_one_broken_workbook_costs_only_its_own_rows(spark):
+    # Made-up uploads: a good workbook, one without sheets, and one that is no workbook at all.
+    empty = io.BytesIO()
+    zipfile.ZipFile(empty, "w").close()
+    books = [("a.xlsx", bytearray(made_up_workbook())), ("b.xlsx", bytearray(empty.getvalue())), ("c.xlsx", bytearray(b"text"))]
+    rows = decode_workbooks(spark.createDataFrame(books, "file_name string, content binary")).collect()
+    assert sorted((r.file_name, r.row_no) for r in rows) == [*[("a.xlsx", n) for n in (2, 3, 4, 5)], ("b.xlsx", 0), ("c.xlsx", 0)]
+    assert all(r.status == "quarantined" for r in rows if r.row_no == 0)
+
+
 def test_workbooks_from_table(spark):
     path = os.path.join(data_root(), "sf0.01", "patient_workbooks.parquet")
     decoded = decode_workbooks(spark.read.parquet(path))
