@@ -112,8 +112,3 @@ def select_features(df: DataFrame, keep: Iterable[str] | None = None, drop: Iter
         return df.select(*keep)
     dropped = set(drop)
     return df.select(*[c for c in df.columns[skip_leading:] if c not in dropped])
-
-
-def filter_equal(df: DataFrame, col: str, value) -> DataFrame:
-    """Keep rows whose ``col`` equals ``value`` exactly."""
-    return df.where(F.col(col) == F.lit(value))

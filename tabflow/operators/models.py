@@ -28,11 +28,11 @@ from tabflow.operators.sampling import indexed_within, row_hash
 
 VECTOR = "features_vec"
 
-# Training inputs are packed into partitions of about this many rows.
-# Iterative learners run several jobs per iteration, so tiny partitions
-# would spend their time scheduling; large inputs still spread over as
-# many partitions as their size needs.
-ROWS_PER_PARTITION = 200_000
+# Partitions of every training input, from the session setting of this name.
+# Iterative learners run several jobs per iteration, so set it to about the
+# cluster's cores.  It never follows the row count.
+FIT_PARTITIONS_SETTING = "spark.tabflow.fitPartitions"
+FIT_PARTITIONS = 8
 
 # Settings of the diagnosis forest: 10 trees grown until pure (up to
 # MLlib's depth limit of 30), the square root of the feature count tried
@@ -47,15 +47,16 @@ def with_vector(df: DataFrame, array_col: str = "features", out: str = VECTOR) -
     return df.withColumn(out, array_to_vector(F.col(array_col)))
 
 
-def training_input(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Cache the training rows in partitions sized by their count.
+def training_input(df: DataFrame, vector: str | None = VECTOR) -> DataFrame:
+    """Cache the training rows in an order that depends on their values alone.
 
-    Repartitioning (not coalescing) keeps the upstream plan parallel and
-    spreads a large input evenly over the partitions it needs.
+    MLlib draws its samples by partition and row order.  Rows are therefore
+    placed and sorted by a hash of their values (all columns but ``vector``),
+    so equal inputs give equal models however they are stored.
     """
-    n = df.count()
-    parts = max(1, -(-n // rows_per_partition))
-    return df.repartition(parts).cache()
+    parts = int(df.sparkSession.conf.get(FIT_PARTITIONS_SETTING, str(FIT_PARTITIONS)))
+    place = F.xxhash64(*[c for c in df.columns if c != vector])
+    return df.repartition(parts, place).sortWithinPartitions(place).cache()
 
 
 def forest(seed: int = FOREST_SEED, num_trees: int = FOREST_TREES, bootstrap: bool = True,
@@ -77,13 +78,6 @@ def fit_forest(train: DataFrame, seed: int = FOREST_SEED) -> RandomForestClassif
     return model
 
 
-def predict_class(model, df: DataFrame, out: str = "prediction") -> DataFrame:
-    """Predicted class code per row (``features`` given as an array)."""
-    pred = model.transform(with_vector(df))
-    return pred.withColumn(out, F.col("prediction").cast("int")) if out != "prediction" else \
-        pred.withColumn("prediction", F.col("prediction").cast("int"))
-
-
 def fit_logistic_ovr(train: DataFrame, n_rows: int, parallelism: int = 4):
     """One-vs-rest logistic regression with an intercept and an L2 penalty of strength 1.
 

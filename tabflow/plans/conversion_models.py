@@ -122,13 +122,15 @@ def train_online_model(spark: SparkSession, data_dir: str, model_dir: str | None
     save_training_tables(training_tables(_impressions(spark, data_dir)), f"{model_dir}/training")
     training = load_training_tables(spark, f"{model_dir}/training")
     fit_model(training.features).write().overwrite().save(f"{model_dir}/model")
+    # Written last: a save that was cut short has no such marker and is repeated.
+    spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{model_dir}/complete")
     return model_dir
 
 
 def load_online_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, TrainingTables]:
     """The saved online model and lookups, training them first if none exist."""
     model_dir = online_model_dir(spark, data_dir)
-    if not path_exists(spark, f"{model_dir}/model/metadata"):
+    if not path_exists(spark, f"{model_dir}/complete/_SUCCESS"):
         train_online_model(spark, data_dir, model_dir)
     return PipelineModel.load(f"{model_dir}/model"), load_training_tables(spark, f"{model_dir}/training")
 

@@ -32,7 +32,10 @@ from tabflow.operators.classes import (
 from tabflow.operators.encoding import apply_string_codes, feature_array, fit_string_codes, sex_code
 from tabflow.operators.evaluation import accuracy, best_trial, class_metrics, confusion_counts, prediction_table
 from tabflow.operators.models import (
+    FOREST_BINS,
+    FOREST_DEPTH,
     FOREST_SEED,
+    FOREST_TREES,
     fit_boosted_ovr,
     fit_forest,
     fit_logistic_ovr,
@@ -329,6 +332,17 @@ def train_diagnosis_model(spark: SparkSession, data_dir: str, model_dir: str | N
     return metrics
 
 
+def saved_metrics(spark: SparkSession, data_dir: str) -> dict:
+    """Metrics of the saved forest, which is trained first if no complete one exists.
+
+    The metrics are written last, so a save that was cut short is repeated.
+    """
+    model_dir = _model_dir(spark, data_dir)
+    if not path_exists(spark, f"{model_dir}/metrics/_SUCCESS"):
+        return train_diagnosis_model(spark, data_dir, model_dir)
+    return json.loads(spark.read.text(f"{model_dir}/metrics").first()[0])
+
+
 def load_diagnosis_model(spark: SparkSession, model_dir: str):
     return (RandomForestClassificationModel.load(f"{model_dir}/forest"),
             spark.read.parquet(f"{model_dir}/labels"))
@@ -356,7 +370,7 @@ def new_record_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     when none has been saved yet, the workflow's training step runs first.
     """
     model_dir = _model_dir(spark, data_dir)
-    if not path_exists(spark, f"{model_dir}/forest/metadata"):
+    if not path_exists(spark, f"{model_dir}/metrics/_SUCCESS"):
         train_diagnosis_model(spark, data_dir, model_dir)
     model, labels = load_diagnosis_model(spark, model_dir)
     return predict_diagnoses(model, labels, _new_records(spark, data_dir))
@@ -364,16 +378,17 @@ def new_record_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout accuracy of the seed-36 forest on the workflow's split."""
-    metrics = train_diagnosis_model(spark, data_dir)
+    metrics = saved_metrics(spark, data_dir)
     return spark.createDataFrame([(metrics["train_rows"], metrics["test_rows"], metrics["accuracy"])],
                                  "train_rows bigint, test_rows bigint, accuracy double")
 
 
 def holdout_prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted and actual codes and names of the workflow's test rows."""
+    """Predicted and actual codes and names of the workflow's test rows, by the saved forest."""
     records = _records(spark, data_dir)
-    train, test = _split_sides(spark, data_dir)
-    model = fit_forest(train)
+    _, test = _split_sides(spark, data_dir)
+    saved_metrics(spark, data_dir)
+    model, _ = load_diagnosis_model(spark, _model_dir(spark, data_dir))
     pred = model.transform(with_vector(test)).withColumn("prediction", F.col("prediction").cast("int"))
     table = prediction_table(pred, ["record_id", "is_copy"], "label_code", "prediction")
     codes = label_codes(rank_classes(class_counts(records, LABEL), LABEL), LABEL)
@@ -483,9 +498,10 @@ def forest_seed_sweep(spark: SparkSession, data_dir: str, seeds=range(1, 200)) -
     """Test accuracy of the forest for every seed, resumable after a stop.
 
     Each seed's row is written as its fit ends, below a folder keyed by the
-    input; a rerun reads the seeds already written and fits only the rest.
+    input and the forest's settings; a rerun reads the seeds already written and fits only the rest.
     """
-    out = work_path(spark, "forest_seed_sweep", dataset_token(spark, data_dir, ["patient_records"]))
+    settings = f"trees{FOREST_TREES}-depth{FOREST_DEPTH}-bins{FOREST_BINS}"
+    out = work_path(spark, "forest_seed_sweep", settings, dataset_token(spark, data_dir, ["patient_records"]))
     done = {int(name.split("_")[1]) for name in list_dir(spark, out) if name.startswith("seed_")
             and path_exists(spark, f"{out}/{name}/_SUCCESS")}
     todo = [s for s in seeds if s not in done]

@@ -75,8 +75,3 @@ PATIENT_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in PATIENT_COL
 NEW_PATIENT_SCHEMA = T.StructType([f for f in PATIENT_SCHEMA.fields if f.name != "Diagnosis"])
 DIAGNOSIS_LABEL = "Diagnosis"
 OUTPATIENT = "Outpatient"
-
-
-def ddl(schema: T.StructType) -> str:
-    """The schema as a DDL string, for ``applyInPandas`` and readers."""
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)

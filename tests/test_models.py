@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tabflow.operators.evaluation import accuracy
 from tabflow.operators.models import fit_forest, oob_accuracy, with_vector
 from tabflow.plans import conversion_models, diagnosis
+from tabflow.session import work_path
 from tests.conftest import data_root
 
 
@@ -26,6 +27,27 @@ def test_forest_beats_majority_and_reloads(spark, tmp_out):
     assert sorted(r.prediction for r in again.collect()) == sorted(r.prediction for r in pred.collect())
 
 
+def test_forest_does_not_depend_on_row_order(spark):
+    data_dir = os.path.join(data_root(), "sf0.01")
+    train, test = diagnosis._split_sides(spark, data_dir)
+    rows = test.select("label", "features").withColumn("row", F.monotonically_increasing_id()).cache()
+
+    def predictions(shuffled):
+        pred = fit_forest(shuffled.select("label", "features")).transform(with_vector(rows))
+        return {r.row: r.prediction for r in pred.collect()}
+
+    assert predictions(train.orderBy(F.rand(1)).repartition(3)) == predictions(train.orderBy(F.rand(2)).repartition(11))
+
+
+def test_a_half_saved_forest_is_trained_again(spark, monkeypatch):
+    data_dir, calls = os.path.join(data_root(), "sf0.001"), []
+    model_dir = work_path(spark, "half_saved_test")
+    monkeypatch.setattr(diagnosis, "_model_dir", lambda *_: model_dir)
+    monkeypatch.setattr(diagnosis, "train_diagnosis_model", lambda *_: calls.append(1) or {"accuracy": 1.0})
+    spark.range(1).write.mode("overwrite").parquet(f"{model_dir}/forest/metadata")
+    assert diagnosis.saved_metrics(spark, data_dir) == {"accuracy": 1.0} and calls
+
+
 def test_oob_rows_and_range(spark):
     data_dir = os.path.join(data_root(), "sf0.01")
     train, _ = diagnosis._split_sides(spark, data_dir)
