@@ -192,10 +192,10 @@ CONVERSION_TREES = 80
 CONVERSION_STEP = 0.1
 CONVERSION_MIN_ROWS = 20
 # MLlib grows trees level by level and has no leaf cap, so any depth up
-# to 5 keeps within 63 leaves and the depth limit of 7.  On the impression
-# log deeper trees overfit the item encodings, which carry each training
-# row's own label: holdout log loss rose above the constant baseline from
-# depth 3 on, while depth 2 stayed below it.
+# to 5 keeps within 63 leaves and the depth limit of 7.  Deeper trees overfit
+# the item encodings, which carry each training row's own label.  Depth and
+# least leaf size are the choice of ``conversion_model_settings_sweep``, which
+# checks models on the last training day.
 CONVERSION_DEPTH = 2
 
 

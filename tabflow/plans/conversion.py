@@ -36,7 +36,8 @@ from tabflow.operators.profile import (
     profile_fallbacks,
 )
 from tabflow.schemas import LEVEL_OFFSETS, SCORING_FEATURE_COLUMNS, TRAINING_FEATURE_COLUMNS
-from tabflow.sources.tables import load_table
+from tabflow.session import work_path, write_once
+from tabflow.sources.tables import dataset_token, load_table
 
 CUTOFF_DAY = 24
 
@@ -158,6 +159,18 @@ def _scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "scoring_impressions")
 
 
+def saved_training(spark: SparkSession, data_dir: str) -> TrainingTables:
+    """The training features and scoring lookups of this log, built once and kept.
+
+    They lie in the shared work folder under a fingerprint of the stored log,
+    so a changed log gets new ones.
+    """
+    from tabflow.sources.sinks import load_training_tables, save_training_tables
+    path = work_path(spark, "conversion_training", dataset_token(spark, data_dir, ["ad_impressions"]))
+    write_once(spark, path, lambda: save_training_tables(training_tables(_impressions(spark, data_dir)), path))
+    return load_training_tables(spark, path)
+
+
 def dedup_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct rows of the impression log, all columns compared."""
     return dedup_rows(_impressions(spark, data_dir))
@@ -390,8 +403,8 @@ SELECT g.item_id, g.item_user_gender_mode, o.item_user_occupation_mode FROM g JO
 
 
 def profile_fallbacks_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row of whole-log fallbacks for the item encodings."""
-    return profile_fallbacks(clean_impressions(_impressions(spark, data_dir)))
+    """One row of whole-log fallbacks for the item encodings, from the saved lookups."""
+    return fallbacks_frame(spark, saved_training(spark, data_dir).fallbacks)
 
 
 PROFILE_FALLBACKS_SQL = f"""
@@ -406,9 +419,8 @@ SELECT (SELECT avg(user_age_level - 1000) FROM c) AS mean_age_level,
 
 
 def item_profile_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per item: buyer encodings, or whole-log fallbacks for items nobody bought."""
-    clean = clean_impressions(_impressions(spark, data_dir))
-    return item_profile(clean, fallback_values(profile_fallbacks(clean)))
+    """Per item: buyer encodings, or whole-log fallbacks for items nobody bought; from the saved lookups."""
+    return saved_training(spark, data_dir).profile
 
 
 ITEM_PROFILE_SQL = f"""
@@ -427,8 +439,8 @@ FROM items CROSS JOIN f LEFT JOIN m ON m.item_id = items.item_id LEFT JOIN d ON
 
 
 def purchase_history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per user and item: the largest prior purchase count and the row count."""
-    return history_lookup(prior_purchase_rows(_impressions(spark, data_dir)))
+    """Per user and item: the largest prior purchase count and the row count; from the saved lookups."""
+    return saved_training(spark, data_dir).history
 
 
 PURCHASE_HISTORY_LOOKUP_SQL = f"""
@@ -543,10 +555,8 @@ FROM ad_impressions
 
 def apply_item_profile_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training item encodings on each scoring impression, with fallbacks."""
-    clean = clean_impressions(_impressions(spark, data_dir))
-    fallbacks = fallback_values(profile_fallbacks(clean))
-    profile = item_profile(clean, fallbacks)
-    rows = apply_item_profile(_scoring(spark, data_dir).select("instance_id", "item_id"), profile, fallbacks)
+    training = saved_training(spark, data_dir)
+    rows = apply_item_profile(_scoring(spark, data_dir).select("instance_id", "item_id"), training.profile, training.fallbacks)
     return rows.select("instance_id", "item_id", "seen_item", *ENCODING_COLUMNS)
 
 
@@ -564,7 +574,7 @@ FROM scoring_impressions s CROSS JOIN f LEFT JOIN pr ON pr.item_id = s.item_id
 
 def carry_purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scoring impression with the training purchase count of its user and item."""
-    lookup = history_lookup(prior_purchase_rows(_impressions(spark, data_dir)))
+    lookup = saved_training(spark, data_dir).history
     rows = carry_history(_scoring(spark, data_dir).select("instance_id", "user_id", "item_id"), lookup)
     return rows.select("instance_id", "user_id", "item_id", "num_user_buy_item")
 
@@ -609,11 +619,7 @@ FROM scoring_impressions s GROUP BY 1
 
 def conversion_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training feature table, written for reuse and read back."""
-    from tabflow.sources.sinks import save_training_tables, load_training_tables
-    from tabflow.session import fresh_work_path
-    path = fresh_work_path(spark, "conversion_training")
-    save_training_tables(training_tables(_impressions(spark, data_dir)), path)
-    return load_training_tables(spark, path).features
+    return saved_training(spark, data_dir).features
 
 
 def _training_features_sql(source: str) -> str:
@@ -655,8 +661,7 @@ CONVERSION_TRAINING_FEATURES_SQL = _training_features_sql("ad_impressions")
 
 def conversion_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 29 features for every scoring impression, using training history."""
-    training = training_tables(_impressions(spark, data_dir))
-    return scoring_features(_scoring(spark, data_dir), training)
+    return scoring_features(_scoring(spark, data_dir), saved_training(spark, data_dir))
 
 
 def _scoring_features_sql() -> str:

@@ -8,21 +8,31 @@ scores the new impressions, writing the submission file.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabflow.operators.evaluation import EPS, calibration_bins, clipped, log_loss_expr
+from tabflow.operators.cleaning import clean_impressions
+from tabflow.operators.evaluation import EPS, calibration_bins, clipped, log_loss, log_loss_expr
 from tabflow.operators.encoding import MISSING, feature_array
 from tabflow.operators.models import fit_conversion_model, score_probability
 from tabflow.plans.conversion import (
+    CUTOFF_DAY,
     TrainingTables,
     _impressions,
     _scoring,
+    materialize,
+    saved_training,
     scoring_features,
     temporal_sides,
     training_tables,
 )
+from tabflow.operators.profile import ENCODING_COLUMNS
+from tabflow.plans.point_in_time import daily_item_profile
 from tabflow.schemas import CONVERSION_CATEGORICAL, CONVERSION_FEATURES, TRAINING_FEATURE_COLUMNS
 from tabflow.session import fresh_work_path, path_exists, work_path
 from tabflow.sources.tables import dataset_token
@@ -67,15 +77,60 @@ def offline_scores(spark: SparkSession, data_dir: str, **settings) -> tuple[int,
     return training.features.count(), scored.select("instance_id", "is_trade", "predicted_score")
 
 
+def conversion_model_settings_sweep(spark: SparkSession, data_dir: str, depths: Sequence[int] = (2, 3, 5, 7),
+                                    leaf_rows: Sequence[int] = (20, 200), parallelism: int = 4) -> DataFrame:
+    """Log loss per tree depth and least rows per leaf, and which pair to choose.
+
+    Models are fitted on the days before the last training day and checked on
+    that day.  The holdout days play no part, so the offline validation stays
+    an honest test of the choice.
+    """
+    known, _ = temporal_sides(_impressions(spark, data_dir))
+    fitting, checking = temporal_sides(known, CUTOFF_DAY - 1)
+    training = _saved_training(spark, fitting, "settings_sweep")
+    checked = materialize(scoring_features(checking, training, keep=("is_trade",)), "settings_sweep_checked")
+    sizes = training.features.count(), checked.count()
+
+    def trial(setting: tuple[int, int]) -> tuple:
+        model = fit_model(training.features, max_depth=setting[0], min_rows=setting[1])
+        return *setting, *sizes, log_loss(score_probability(model, checked), "is_trade", "predicted_score")
+
+    with ThreadPoolExecutor(parallelism) as pool:
+        trials = list(pool.map(trial, product(depths, leaf_rows)))
+    best = min(trials, key=lambda t: (t[4], t[0], -t[1]))
+    return spark.createDataFrame(
+        [(*t, t is best) for t in trials],
+        "max_depth int, min_leaf_rows int, train_rows bigint, holdout_rows bigint, log_loss double, chosen boolean")
+
+
+def conversion_leak_free_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout log loss with each row's own label in its item's encodings, and with earlier days only.
+
+    Both models see the same rows, settings and holdout features; only the
+    four item encodings of the training rows differ.
+    """
+    train_rows, holdout_rows = temporal_sides(_impressions(spark, data_dir))
+    training = _saved_training(spark, train_rows, "leak_free_validation")
+    holdout = materialize(scoring_features(holdout_rows, training, keep=("is_trade",)), "leak_free_holdout")
+    date = F.to_date(F.timestamp_seconds("context_timestamp"))
+    earlier = (training.features.drop(*ENCODING_COLUMNS).withColumn("log_date", date)
+               .join(daily_item_profile(clean_impressions(train_rows)), ["item_id", "log_date"])
+               .select(*TRAINING_FEATURE_COLUMNS))
+    sizes = training.features.count(), holdout.count()
+    losses = [(name, *sizes, log_loss(score_probability(fit_model(features), holdout), "is_trade", "predicted_score"))
+              for name, features in (("all_days", training.features), ("earlier_days", earlier))]
+    return spark.createDataFrame(losses, "encoding string, train_rows bigint, holdout_rows bigint, log_loss double")
+
+
 def conversion_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training features assembled in the model's order, ready for fitting."""
-    return feature_matrix(training_tables(_impressions(spark, data_dir)).features)
+    return feature_matrix(saved_training(spark, data_dir).features)
 
 
 def constant_baseline_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout log loss of predicting the training purchase rate for every row."""
     train_rows, holdout_rows = temporal_sides(_impressions(spark, data_dir))
-    rate = training_tables(train_rows).features.agg(F.avg(F.col("is_trade").cast("double")).alias("r")).first()["r"]
+    rate = clean_impressions(train_rows).agg(F.avg(F.col("is_trade").cast("double")).alias("r")).first()["r"]
     rate = float(rate) if rate is not None else 0.0
     q = clipped(F.lit(rate), EPS)
     y = F.col("is_trade").cast("double")
@@ -117,11 +172,9 @@ def online_model_dir(spark: SparkSession, data_dir: str) -> str:
 
 
 def train_online_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> str:
-    """Fit the model on every training feature row; save it with the lookups."""
+    """Fit the model on every row of the saved training features, and save it."""
     model_dir = model_dir or online_model_dir(spark, data_dir)
-    save_training_tables(training_tables(_impressions(spark, data_dir)), f"{model_dir}/training")
-    training = load_training_tables(spark, f"{model_dir}/training")
-    fit_model(training.features).write().overwrite().save(f"{model_dir}/model")
+    fit_model(saved_training(spark, data_dir).features).write().overwrite().save(f"{model_dir}/model")
     # Written last: a save that was cut short has no such marker and is repeated.
     spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{model_dir}/complete")
     return model_dir
@@ -132,7 +185,7 @@ def load_online_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel
     model_dir = online_model_dir(spark, data_dir)
     if not path_exists(spark, f"{model_dir}/complete/_SUCCESS"):
         train_online_model(spark, data_dir, model_dir)
-    return PipelineModel.load(f"{model_dir}/model"), load_training_tables(spark, f"{model_dir}/training")
+    return PipelineModel.load(f"{model_dir}/model"), saved_training(spark, data_dir)
 
 
 def online_scores(spark: SparkSession, data_dir: str, model: PipelineModel, training: TrainingTables) -> DataFrame:
@@ -159,7 +212,7 @@ def conversion_online_submission(spark: SparkSession, data_dir: str) -> DataFram
     """Fit on the whole labelled log, score every new impression, write the submission."""
     model_dir = train_online_model(spark, data_dir)
     model = PipelineModel.load(f"{model_dir}/model")
-    training = load_training_tables(spark, f"{model_dir}/training")
+    training = saved_training(spark, data_dir)
     path = fresh_work_path(spark, "submission")
     write_submission(online_scores(spark, data_dir, model, training), path)
     return read_submission(spark, path)
@@ -175,7 +228,7 @@ def write_submission_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training features written as CSV with a header and read back typed."""
-    features = training_tables(_impressions(spark, data_dir)).features
+    features = saved_training(spark, data_dir).features
     schema = features.schema
     path = fresh_work_path(spark, "feature_csv")
     write_feature_table(features, path)

@@ -46,7 +46,7 @@ from tabflow.operators.models import (
 from tabflow.operators.sampling import oversample, random_split
 from tabflow.functions.columns import null_or_nan_to, truncate_to_long
 from tabflow.schemas import DIAGNOSIS_LABEL, MEASUREMENTS, OUTPATIENT
-from tabflow.session import list_dir, path_exists, work_path
+from tabflow.session import fresh_work_path, list_dir, path_exists, work_path, write_once
 from tabflow.sources.tables import dataset_token, load_table
 
 LABEL = DIAGNOSIS_LABEL
@@ -257,9 +257,17 @@ TRUNCATE_MEASUREMENTS_SQL = (
     + " FROM patient_records")
 
 
+def saved_string_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The codes of Sex and Source, fitted once on the labelled records and kept for later data."""
+    path = work_path(spark, "string_codes", dataset_token(spark, data_dir, ["patient_records"]))
+    write_once(spark, path, lambda: fit_string_codes(_records(spark, data_dir), ["Sex", "Source"])
+               .write.mode("overwrite").parquet(f"{path}/codes"))
+    return spark.read.parquet(f"{path}/codes")
+
+
 def string_column_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sex and Source coded by sorted values fitted on the labelled records."""
-    codes = fit_string_codes(_records(spark, data_dir), ["Sex", "Source"])
+    codes = saved_string_codes(spark, data_dir)
     new = _new_records(spark, data_dir).select("record_id", "Sex", "Source")
     coded = apply_string_codes(new, codes, {"Sex": "sex_code", "Source": "source_code"})
     return coded.select("record_id", "sex_code", "source_code")
@@ -356,22 +364,25 @@ def predict_diagnoses(model, labels: DataFrame, new_records: DataFrame) -> DataF
 
 
 def diagnosis_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train, report holdout accuracy, save the model and name a diagnosis per new record."""
+    """Train, report holdout accuracy, save the model and write a diagnosis name per new record."""
     model_dir = _model_dir(spark, data_dir)
     train_diagnosis_model(spark, data_dir, model_dir)
     model, labels = load_diagnosis_model(spark, model_dir)
-    return predict_diagnoses(model, labels, _new_records(spark, data_dir)).select("record_id", "predicted_diagnosis")
+    path = fresh_work_path(spark, "diagnoses")
+    named = predict_diagnoses(model, labels, _new_records(spark, data_dir)).select("record_id", "predicted_diagnosis")
+    named.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def new_record_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label new records with the saved forest and dictionary, without refitting.
 
-    The model is the one the workflow saved for the same labelled table;
-    when none has been saved yet, the workflow's training step runs first.
+    The model is the one that ``diagnosis_workflow`` saved for the same labelled
+    table; it is an error if there is none.
     """
     model_dir = _model_dir(spark, data_dir)
     if not path_exists(spark, f"{model_dir}/metrics/_SUCCESS"):
-        train_diagnosis_model(spark, data_dir, model_dir)
+        raise FileNotFoundError(f"no complete diagnosis model in {model_dir}: run diagnosis_workflow first")
     model, labels = load_diagnosis_model(spark, model_dir)
     return predict_diagnoses(model, labels, _new_records(spark, data_dir))
 
@@ -455,6 +466,53 @@ def honest_diagnosis_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
+def latest_share_start(rows: DataFrame, time: str, share: int = 5) -> int | None:
+    """The latest ``time`` (epoch seconds) with at least one in ``share`` rows at or after it.
+
+    Only counts per day, then per second of one day, reach the driver.
+    """
+    counts = rows.groupBy(F.col(time).alias("t")).agg(F.count("*").alias("n")).withColumn("day", F.expr("t div 86400")).cache()
+    days = counts.groupBy("day").agg(F.sum("n").alias("n")).orderBy(F.desc("day")).collect()
+    needed, after, start = sum(d["n"] for d in days), 0, None
+    for day in days:
+        if share * (after + day["n"]) >= needed:
+            for second in counts.where(F.col("day") == day["day"]).orderBy(F.desc("t")).collect():
+                after, start = after + second["n"], second["t"]
+                if share * after >= needed:
+                    break
+            break
+        after += day["n"]
+    counts.unpersist()
+    return start
+
+
+def diagnosis_temporal_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the forest on the latest fifth of visits, trained on the earlier ones only."""
+    records = _records(spark, data_dir)
+    counts = class_counts(records, LABEL)
+    codes = label_codes(rank_classes(counts, LABEL), LABEL)
+    cohort = keep_classes(records, frequent_classes(counts), LABEL).where(F.col("Source") == F.lit(OUTPATIENT))
+    visits = load_table(spark, data_dir, "patient_visits").select("record_id", "visit_timestamp")
+    timed = cohort.join(visits, "record_id", "left").cache()
+    dated = timed.where("visit_timestamp IS NOT NULL")
+    cutoff = latest_share_start(dated, "visit_timestamp")
+
+    def coded(df: DataFrame) -> DataFrame:
+        return with_features(encode_labels(df, codes, LABEL).withColumn("sex_code", sex_code("Sex")))
+
+    test = coded(dated.where(F.col("visit_timestamp") >= F.lit(cutoff)))
+    train = coded(oversample(dated.where(F.col("visit_timestamp") < F.lit(cutoff)).drop("visit_timestamp"), LABEL,
+                             seed=OVERSAMPLE_SEED)).cache()
+    n_train = train.count()
+    acc = accuracy(fit_forest(train).transform(with_vector(test)), "label", "prediction") if n_train else None
+    result = spark.createDataFrame(
+        [(cutoff, timed.where("visit_timestamp IS NULL").count(), n_train, test.count(), acc)],
+        "cutoff_timestamp bigint, undated_rows bigint, train_rows bigint, test_rows bigint, accuracy double")
+    timed.unpersist()
+    train.unpersist()
+    return result
+
+
 def logistic_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout accuracy of one-vs-rest logistic regression."""
     train, test = _split_sides(spark, data_dir)

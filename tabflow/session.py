@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -81,6 +82,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def write_once(spark: SparkSession, path: str, write: Callable[[], None]) -> str:
+    """Fill ``path`` by calling ``write``, unless an earlier run has finished doing so.
+
+    The marker is written last, so a run that was cut short is repeated.
+    """
+    if not path_exists(spark, f"{path}/complete/_SUCCESS"):
+        write()
+        spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{path}/complete")
+    return path
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly below ``path`` (empty when absent)."""
     jvm = spark.sparkContext._jvm

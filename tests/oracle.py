@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -29,6 +30,8 @@ def _norm(v):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return "[" + ",".join(repr(_norm(x)) for x in v) + "]"
+    if isinstance(v, datetime.date):
+        v = pd.Timestamp(v)
     if isinstance(v, bool):
         return int(v)
     if isinstance(v, int):

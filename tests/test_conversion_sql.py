@@ -7,7 +7,9 @@ import os
 import pytest
 
 from tabflow.plans import conversion as C
+from tabflow.plans import conversion_models as M
 from tabflow.plans import conversion_reports as R
+from tabflow.plans import point_in_time as P
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows
 
@@ -40,6 +42,8 @@ CASES = [
     (C.scoring_cold_start, C.SCORING_COLD_START_SQL),
     (C.conversion_training_features, C.CONVERSION_TRAINING_FEATURES_SQL),
     (C.conversion_scoring_features, C.CONVERSION_SCORING_FEATURES_SQL),
+    (P.point_in_time_item_profile, P.POINT_IN_TIME_ITEM_PROFILE_SQL),
+    (M.export_feature_table, C.CONVERSION_TRAINING_FEATURES_SQL),
     (R.item_daily_conversion, R.ITEM_DAILY_CONVERSION_SQL),
     (R.shop_conversion_trend, R.SHOP_CONVERSION_TREND_SQL),
     (R.user_conversion_funnel, R.USER_CONVERSION_FUNNEL_SQL),
