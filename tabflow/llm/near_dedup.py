@@ -138,8 +138,10 @@ def near_duplicates(docs: DataFrame, width: int = 4, radius: int = 4) -> DataFra
     order = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row")
     distinct = table.groupBy("fingerprint").agg(F.min(order).alias("first"))
     roots = connected_components(fingerprint_links(distinct, radius)).withColumnRenamed("node", "fingerprint")
-    placed = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    named = stored(placed.join(placed.groupBy("root").agg(F.min("first").alias("keep")), "root").select("fingerprint", "keep"), "components")
+    placed = stored(distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")), "roots")
+    # Stored first, so that the join can split a component with very many fingerprints.
+    keeps = stored(placed.groupBy("root").agg(F.min("first").alias("keep")), "component_keeps")
+    named = stored(placed.join(keeps, "root").select("fingerprint", "keep"), "components")
     return table.join(named, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("keep.doc_id").alias("component_id"),
         (F.col("row") == F.col("keep.row")).alias("kept"), "key")
