@@ -1,21 +1,29 @@
 """Log-probabilities of documents under a language model of the corpus.
 
-Texts are a mixture of a few kinds, such as languages or topics, that are found
-in the corpus itself.  Words are counted over the whole corpus, by kind.  A word's
-probability within a kind mixes its share of the tokens with the chance of its
-spelling under a byte n-gram trie, so that unseen words are possible and cost what
-they look like.  A text's probability is its average over the kinds.
+A word's probability depends on the words before it.  Runs of up to ``WORDS`` words
+are counted over all texts that may be learnt from, and the counts of longer runs
+are smoothed with the probability that the shorter ones give.  Below single words
+lies the chance of a spelling under a byte n-gram trie, so that unseen words are
+possible and cost what they look like.
+
+Texts are read in blocks.  A block asks once for each of its different runs, and
+every run has one place where the counts of all blocks are added up.  So a frequent
+run costs its place no more than one entry from each block.
 """
 
 from __future__ import annotations
 
 import math
-import zlib
+import pickle
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.llm.common import lower_ascii, stored
@@ -25,69 +33,140 @@ ORDER = 5
 #: n-grams below this share of all n-grams of their order are left to back-off.
 #: No order can then keep more than a million.
 LEAST_SHARE = 1e-6
-#: Words with at least this share of all tokens are scored without a join; there can be 500,000 at most.
-FREQUENT_SHARE = 2e-6
 WORD = r"[^\x20\x09-\x0D]+"
 START, STOP = 32, 10  # a space begins a word, a line feed ends it; neither occurs inside
 SPELLED_AT_ONCE = 4 << 20
-KINDS = 6
-KIND_BUCKETS = 4096
-#: Texts that the search for kinds looks at, on average; all texts are then assigned and counted.
-KIND_SAMPLE = 2000
-#: Weight of the whole corpus within a kind's word shares.
-COMMON = 0.02
+#: Words in the longest runs that are counted.
+WORDS = 3
+#: What the shorter run's probability weighs, in tokens, by the size of the run.
+PRIOR = {2: 100.0, 3: 30.0}
+BLOCK_TOKENS = 2 << 20
+#: Tokens of the corpus per place where counts are added up, at most.
+PLACE_TOKENS = 4 << 20
+#: Bits of a hash that stand for a run of words.
+KEY_BITS = 56
+#: Rows that travel between texts and counts.  Size 0 is the block itself; the block
+#: of the corpus's word table is -1.
+PARCEL = pa.schema([("place", pa.int32()), ("block", pa.int64()), ("size", pa.int32()), ("n", pa.int64()),
+                    ("keys", pa.binary()), ("counts", pa.binary()), ("spelling", pa.binary())])
+PARCEL_SQL = "place int, block long, size int, n long, keys binary, counts binary, spelling binary"
 
 
-def hashed_words(words: list[bytes]) -> np.ndarray:
-    return np.bincount([zlib.crc32(w) % KIND_BUCKETS for w in words], minlength=KIND_BUCKETS)
+def compressed(values: np.ndarray) -> bytes:
+    """Eight-byte values, compressed one byte position after the other."""
+    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes(), "zstd", asbytes=True)
 
 
-def text_kinds(counts: np.ndarray, rounds: int = 40, seed: int = 3) -> np.ndarray:
-    """log shares of word buckets in each kind, by expectation maximisation.
+def expanded(data: bytes, n: int, kind: type = np.int64) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 8 * n, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view(kind).ravel()
 
-    Starts from texts that are unlike each other: each next one is the text that
-    the kinds so far explain worst.
-    """
-    rng, sizes = np.random.default_rng(seed), np.maximum(counts.sum(axis=1), 1)
-    whole = (counts.sum(axis=0) + 0.1) / (counts.sum() + 0.1 * KIND_BUCKETS)
-    long = np.flatnonzero(sizes >= np.median(sizes))
-    shares = [0.5 * counts[i] / sizes[i] + 0.5 * whole for i in rng.choice(long, 1)]
-    while len(shares) < KINDS:
-        fit = (counts[long] @ np.log(np.array(shares).T)).max(axis=1) / sizes[long] - counts[long] @ np.log(whole) / sizes[long]
-        pick = long[np.argsort(fit)[len(fit) // 20]]  # not the very worst, which is often junk
-        shares.append(0.5 * counts[pick] / sizes[pick] + 0.5 * whole)
-    shares = np.array(shares)
-    for _ in range(rounds):
-        fit = counts @ np.log(shares.T)
-        part = np.exp(fit - fit.max(axis=1, keepdims=True))
-        part /= part.sum(axis=1, keepdims=True)
-        total = part.T @ counts + whole * 10
-        shares = total / total.sum(axis=1, keepdims=True)
-    return np.log(shares)
-
-
-def with_kinds(table: DataFrame) -> DataFrame:
-    """``table`` (doc_id, held_out, text) with the likeliest ``kind`` of each text."""
-    session = table.sparkSession.sparkContext
-    known = table.where("NOT held_out")
-    share = KIND_SAMPLE / max(known.count(), 1)
-    place = F.pmod(F.xxhash64("doc_id", F.lit("kind")), F.lit(1_000_000)) / 1_000_000
-
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [hashed_words((t.as_py() or "").encode().lower().split()).astype("<u4").tobytes() for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["counts"])
 
-    sample = sorted(known.where(place < share).select("text").mapInArrow(hashed, "counts binary").toArrow()["counts"].to_pylist())
-    counts = np.frombuffer(b"".join(sample) or bytes(4 * KIND_BUCKETS), "<u4").reshape(-1, KIND_BUCKETS).astype(np.float32)
-    kinds = session.broadcast(text_kinds(counts))
+def parcels(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], f.type) for i, f in enumerate(PARCEL)], schema=PARCEL)
+
+
+def dealt(block: int, size: int, keys: np.ndarray, counts: np.ndarray, places: int, spelling: np.ndarray | None = None) -> pa.RecordBatch:
+    """Sorted ``keys`` and what belongs to them, cut into one row for each place."""
+    width = -(-(1 << KEY_BITS) // places)
+    cuts = [0, *np.searchsorted(keys, np.arange(1, places) * width).tolist(), len(keys)]
+    return parcels([(place, block, size, b - a, compressed(np.diff(keys[a:b], prepend=0)), compressed(counts[a:b]),
+                     None if spelling is None else compressed(spelling[a:b]))
+                    for place, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a])
+
+
+def shortened(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(64 - KEY_BITS)).astype(np.int64)
 
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [int((kinds.value @ hashed_words((t.as_py() or "").encode().lower().split())).argmax()) for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.int32())], [*batch.schema.names, "kind"])
 
-    return table.mapInArrow(assign, "doc_id long, held_out boolean, text string, kind int")
+def word_keys(words: list[bytes]) -> np.ndarray:
+    return np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64)
+
+
+def word_runs(ids: np.ndarray, keys: np.ndarray, end: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Size, last positions and keys of all runs of 2 to ``WORDS`` words.
+
+    ``ids`` are places in ``keys`` for the tokens of whole texts.  Each text closes
+    with ``end``, which also stands before its first word; no run reaches further back.
+    """
+    own = keys[ids]
+    run, live, inside = own, np.ones(len(ids), bool), np.roll(ids, 1) != end
+    for size in range(2, WORDS + 1):
+        run = np.roll(run, 1) * np.uint64(0x9E3779B97F4A7C15) + own
+        run = (run ^ (run >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        run ^= run >> np.uint64(29)
+        if size > 2:
+            live = np.roll(live, 1) & inside
+        at = np.flatnonzero(live)
+        yield size, at, shortened(run[at])
+
+
+def asked(table: DataFrame, places: int) -> DataFrame:
+    """Blocks of ``table`` (doc_id, held_out, text) and the runs of words that they ask for."""
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, numbers = TaskContext.get().partitionId(), count()
+
+        def block(names: list, held: list[bool], texts: list[np.ndarray], known: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
+            k = next(numbers)
+            number, ids, keys, sizes = part << 32 | k, np.concatenate(texts), word_keys(list(known)), np.array([len(t) for t in texts])
+            content = pickle.dumps((names, held, sizes, ids, keys, known[b""]))
+            yield parcels([((part + k) % places, number, 0, len(content), None, pa.compress(content, "zstd", asbytes=True), None)])
+            words = np.sort(shortened(keys))
+            yield dealt(number, 1, words, np.zeros(len(words), np.int64), places)
+            learnt = np.repeat(~np.array(held), sizes)
+            for size, at, runs in word_runs(ids, keys, known[b""]):
+                runs, which = np.unique(runs, return_inverse=True)
+                yield dealt(number, size, runs, np.bincount(which, learnt[at], len(runs)).astype(np.int64), places)
+
+        def empty() -> tuple:
+            return [], [], [], defaultdict(count().__next__)
+
+        held_back, tokens = empty(), 0
+        for batch in batches:
+            for doc_id, held, text in zip(*(batch[c] for c in ("doc_id", "held_out", "text"))):
+                names, flags, texts, known = held_back
+                words = (text.as_py() or "").encode().lower().split()
+                words.append(b"")
+                names.append(doc_id.as_py())
+                flags.append(held.as_py())
+                texts.append(np.fromiter(map(known.__getitem__, words), np.uint32, len(words)))
+                tokens += len(words)
+                if tokens >= BLOCK_TOKENS:
+                    yield from block(*held_back)
+                    held_back, tokens = empty(), 0
+        if tokens:
+            yield from block(*held_back)
+
+    return table.select("doc_id", "held_out", "text").mapInArrow(ask, PARCEL_SQL)
+
+
+def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts over all blocks, for every run that a block asked for at this place."""
+    wanted: dict[int, list[tuple]] = defaultdict(list)
+    table: list[tuple] = []
+    for batch in batches:
+        for row in zip(*(c.to_pylist() for c in batch.columns)):
+            if row[2] == 0:
+                yield parcels([row])
+            else:
+                (table if row[1] < 0 else wanted[row[2]]).append(row)
+    for size, rows in wanted.items():
+        keys = np.concatenate([np.cumsum(expanded(r[4], r[3])) for r in rows])
+        spelling = None
+        if size == 1:
+            words = np.concatenate([np.cumsum(expanded(r[4], r[3])) for r in table])
+            order = np.argsort(words)
+            found = order[np.searchsorted(words, keys, sorter=order)]
+            counts = np.concatenate([expanded(r[5], r[3]) for r in table])[found]
+            spelling = np.concatenate([expanded(r[6], r[3], np.float64) for r in table])[found]
+        else:
+            runs, which = np.unique(keys, return_inverse=True)
+            counts = np.bincount(which, np.concatenate([expanded(r[5], r[3]) for r in rows]), len(runs)).astype(np.int64)[which]
+        stop = 0
+        for place, block, _, n, *_ in rows:
+            start, stop = stop, stop + n
+            yield parcels([(place, block, size, n, None, compressed(counts[start:stop]),
+                            None if spelling is None else compressed(spelling[start:stop]))])
 
 
 def spelled(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -139,79 +218,71 @@ def scores(docs: DataFrame, held_out: str = "false") -> DataFrame:
     ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (add-0.1 smoothed word frequencies) and
     ``score`` (the model's log10 probability of the text).
-
-    Frequent words, at most ``1 / FREQUENT_SHARE`` of them, are looked up where
-    the text is read.  Only the others are joined with the word table, so no
-    join key is frequent.
     """
+    spark = docs.sparkSession
     table = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.expr(held_out), F.lit(False)).alias("held_out"), "text")
     tokens = F.array_append(F.regexp_extract_all(lower_ascii(F.col("text")), F.lit(WORD), F.lit(0)), "")
-    learnt = F.when(~F.col("held_out"), F.col("kind"))
-    kinds = [f"seen_{k}" for k in range(KINDS)]
-    counts = with_kinds(table).select(learnt.alias("kind"), F.explode(tokens).alias("word")).groupBy("word").agg(
-        F.count("*").alias("tokens"), *[F.count_if(F.col("kind") == k).alias(name) for k, name in enumerate(kinds)])
-    counts = stored(counts.withColumn("seen", F.expr(" + ".join(kinds))), "word_counts")
+    counts = stored(table.select("held_out", F.explode(tokens).alias("word")).groupBy("word").agg(
+        F.count("*").alias("tokens"), F.count_if(~F.col("held_out")).alias("seen")), "word_counts")
     size = counts.agg(F.sum("tokens").alias("tokens"), F.sum("seen").alias("seen"), F.count_if(F.col("seen") > 0).alias("types"),
-                      F.count_if(F.col("seen") == 1).alias("once"), *[F.sum(k).alias(k) for k in kinds]).first().asDict()
-    ends = counts.where("word = ''").first()
-    weights = np.array([(ends[k] if ends else 0) + 1 for k in kinds], float)
+                      F.count_if(F.col("seen") == 1).alias("once")).first().asDict()
     size = {k: v or 0 for k, v in size.items()}
-    fresh = (size["once"] + 1) / (size["seen"] + 2) if size["seen"] else 1.0
-    session = docs.sparkSession.sparkContext
-    trie = session.broadcast(spelling_trie(counts.where("seen > 0")).to_bytes())
+    train, fresh = size["seen"], (size["once"] + 1) / (size["seen"] + 2) if size["seen"] else 1.0
+    base = math.log10(train + 0.1 * (size["types"] + 1))
+    places = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size["tokens"] // PLACE_TOKENS))
+    trie = spark.sparkContext.broadcast(spelling_trie(counts.where("seen > 0")).to_bytes())
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Trie.mapped(trie.value)
+        model, found = Trie.mapped(trie.value), []
         for batch in batches:
             if batch.num_rows:
                 data, ends = spelled(batch["word"])
                 chance = np.where(data == START, 0.0, model.log10(data))
                 chance = np.diff(np.concatenate([[0.0], np.cumsum(chance)[ends]]))
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(chance)], [*batch.schema.names, "spelling"])
-
-    seen, train, spelling = F.col("seen").cast("double"), size["seen"], F.col("spelling")
-
-    def chance(kind: str) -> Column:
-        """log10 probability of a word in texts of one kind."""
-        share = (1 - COMMON) * F.col(kind) / size[kind] + COMMON * seen / train if size[kind] else seen / max(train, 1)
-        return F.when(seen > 0, F.log10((1 - fresh) * share + fresh * F.pow(F.lit(10.0), spelling))).otherwise(
-            math.log10(fresh) + spelling)
-
-    words = stored(counts.mapInArrow(spell, f"word string, tokens long, {', '.join(k + ' long' for k in kinds)}, seen long, spelling double").select(
-        "word", "tokens", (seen > 0).alias("known"),
-        F.log10((seen + 0.1) / (train + 0.1 * (size["types"] + 1))).alias("base"),
-*[chance(kind).alias(kind) for kind in kinds]), "word_scores")
-    head = words.where(F.col("tokens") >= FREQUENT_SHARE * size["tokens"]).toArrow()
-    sums = ["base", "known", *kinds]
-    frequent = session.broadcast((head["word"].cast(pa.binary()).to_pylist(),
-                                  np.stack([head[c].cast(pa.int8() if c == "known" else pa.float64()).to_numpy() for c in sums])))
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, values = frequent.value
-        place = {word: i for i, word in enumerate(names)}
-        values = np.concatenate([values, np.zeros((len(values), 1))], axis=1)  # the last column stands for all other words
+                found.append((shortened(word_keys(batch["word"].cast(pa.binary()).to_pylist())), batch["seen"].to_numpy(), chance))
+        if found:
+            keys, seen, chance = map(np.concatenate, zip(*found))
+            order = np.argsort(keys)
+            yield dealt(-1, 1, keys[order], seen[order], places, chance[order])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def scored(content: bytes, counts: dict[int, list[np.ndarray]], spelling: list[np.ndarray]) -> pa.RecordBatch:
+            names, held, sizes, ids, keys, end = pickle.loads(content)
+            order = np.argsort(shortened(keys), kind="stable")
+            seen, chance = np.zeros(len(keys)), np.zeros(len(keys))
+            seen[order], chance[order] = np.concatenate(counts[1]), np.concatenate(spelling)
+            # Logarithms throughout: the chance of a very long unseen word is too small for a float.
+            chance = np.where(seen > 0, np.log10((1 - fresh) * np.maximum(seen, 1) / max(train, 1) + fresh * 10 ** chance),
+                              math.log10(fresh) + chance)[ids]
+            before = seen[ids]
+            for size, at, runs in word_runs(ids, keys, end):
+                if len(at):
+                    n = np.concatenate(counts[size])[np.unique(runs, return_inverse=True)[1]]
+                    shorter, prior = chance[at], PRIOR[size]
+                    chance[at] = np.where(n > 0, np.log10(n + prior * 10 ** shorter), math.log10(prior) + shorter) - np.log10(
+                        np.roll(before, 1)[at] + prior)
+                    before = np.zeros(len(ids))
+                    before[at] = n
+            begins = np.cumsum(sizes) - sizes
+            known, plain, whole = (np.add.reduceat(x, begins) for x in ((seen > 0).astype(np.int64)[ids], (np.log10(seen + 0.1) - base)[ids], chance))
+            return pa.RecordBatch.from_arrays(
+                [pa.array(names, pa.int64()), pa.array(held, pa.bool_()), pa.array(sizes), pa.array(known), pa.array(np.full(len(sizes), train)),
+                 pa.array(plain), pa.array(whole)], ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+        content = None
         for batch in batches:
-            totals, rest = np.zeros((batch.num_rows, len(values) + 1)), []
-            for i, text in enumerate(batch["text"]):
-                found = (text.as_py() or "").encode().lower().split()
-                found.append(b"")
-                at = np.array([place.get(w, -1) for w in found])
-                totals[i] = *values[:, at].sum(axis=1), len(found)
-                rest.append([found[k] for k in np.flatnonzero(at < 0)])
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["held_out"], *(pa.array(c) for c in totals.T), pa.array(rest, pa.list_(pa.binary())).cast(pa.list_(pa.string()))],
-                ["doc_id", "held_out", *sums, "n", "rest"])
-
-    partial = stored(table.mapInArrow(
-        read, f"doc_id long, held_out boolean, {', '.join(c + ' double' for c in sums)}, n double, rest array<string>")
-        .withColumn("row", F.monotonically_increasing_id()), "partial_scores")
-    rare = (partial.select("row", F.explode("rest").alias("word")).join(words.drop("tokens"), "word").groupBy("row")
-            .agg(*[F.sum(F.col(c).cast("double")).alias(f"rare_{c}") for c in sums]))
-    whole = partial.drop("rest").join(rare, "row", "left").select(
-        "doc_id", "held_out", "n", *[(F.col(c) + F.coalesce(f"rare_{c}", F.lit(0.0))).alias(c) for c in sums])
-    mixture = [F.col(k) + math.log10(w / weights.sum()) for k, w in zip(kinds, weights)]
-    best = F.greatest(*mixture)
-    return whole.select(
-        "doc_id", "held_out", F.col("n").cast("long").alias("n_tokens"), F.col("known").cast("long").alias("n_known"),
-        F.lit(train).cast("long").alias("train_tokens"), F.col("base").alias("base_score"),
-        (best + F.log10(sum((F.pow(F.lit(10.0), x - best) for x in mixture), F.lit(0.0)))).alias("score"))
+            for _, _, size, n, _, data, chances in zip(*(c.to_pylist() for c in batch.columns)):
+                if size == 0:
+                    if content:
+                        yield scored(content, counts, spelling)
+                    content, counts, spelling = pa.decompress(data, n, "zstd", asbytes=True), defaultdict(list), []
+                else:
+                    counts[size].append(expanded(data, n))
+                    if size == 1:
+                        spelling.append(expanded(chances, n, np.float64))
+        if content:
+            yield scored(content, counts, spelling)
+
+    met = asked(table, places).union(counts.mapInArrow(spell, PARCEL_SQL)).repartitionById(places, F.col("place"))
+    return met.mapInArrow(answered, PARCEL_SQL).repartition("block").sortWithinPartitions("block", "size", "place").mapInArrow(
+        score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

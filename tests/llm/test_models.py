@@ -203,6 +203,39 @@ def test_language_model_scores(spark):
     assert all(r.n_known == 0 and r.score < 0 for r in alone)
 
 
+def test_word_order_changes_the_score(spark):
+    rng = random.Random(12)
+    words = [f"w{i}" for i in range(40)]
+    rows = [(i, " ".join(words[at:] + words[:at])) for i in range(1, 60) for at in [rng.randrange(40)]]
+    text = rows[0][1].split()
+    mixed = rng.sample(text, len(text))
+    got = {r.doc_id: r for r in lm_scoring.scores(documents(spark, [*rows, (100, " ".join(text)), (200, " ".join(mixed))]), "doc_id >= 100").collect()}
+    assert got[100].score > got[200].score + 10 and abs(got[100].base_score - got[200].base_score) < 1e-6
+
+
+def test_word_probabilities_follow_the_counts_of_runs(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "BLOCK_TOKENS", 50)
+    texts = ["a b a b c", "b a b", "", "c a b a"] * 9
+    got = lm_scoring.scores(documents(spark, [*enumerate(texts), *((1000 + i, t) for i, t in enumerate(["a b a", "a b b", "a b c", "a b"]))]), "doc_id >= 1000")
+    got = {r.doc_id: r.score for r in got.collect()}
+    runs = Counter()
+    for t in texts:
+        words = ["", *t.split(), ""]
+        runs.update(tuple(words[i:i + k]) for k in (1, 2, 3) for i in range(1 if k == 1 else 0, len(words) - k + 1))
+    total = sum(n for run, n in runs.items() if len(run) == 1)
+
+    def chance(*run):
+        if len(run) == 1:
+            return runs[run] / total
+        prior = lm_scoring.PRIOR[len(run)]
+        return (runs[run] + prior * chance(*run[1:])) / (runs[run[:-1]] + prior)
+
+    for i, t in enumerate(["a b a", "a b b", "a b c", "a b"]):
+        words = ["", *t.split(), ""]
+        expected = sum(np.log10(chance(*words[max(k - 2, 0):k + 1])) for k in range(1, len(words)))
+        assert abs(got[1000 + i] - expected) < 0.05  # spelling has a small share in known words
+
+
 def test_spelling_probabilities_sum_to_at_most_one(spark):
     words = spark.createDataFrame([(w,) for w in {w for _, t in corpus(11) if t for w in t.lower().split()}], "word string")
     trie = Trie.mapped(lm_scoring.spelling_trie(words).to_bytes())
