@@ -30,9 +30,6 @@ from tabflow.llm.common import lower_ascii, stored
 from tabflow.llm.trie import Trie, build_trie
 
 ORDER = 5
-#: n-grams below this share of all n-grams of their order are left to back-off.
-#: No order can then keep more than a million.
-LEAST_SHARE = 1e-6
 WORD = r"[^\x20\x09-\x0D]+"
 START, STOP = 32, 10  # a space begins a word, a line feed ends it; neither occurs inside
 SPELLED_AT_ONCE = 4 << 20
@@ -66,9 +63,13 @@ def parcels(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], f.type) for i, f in enumerate(PARCEL)], schema=PARCEL)
 
 
-def dealt(block: int, size: int, keys: np.ndarray, counts: np.ndarray, places: int, spelling: np.ndarray | None = None) -> pa.RecordBatch:
-    """Sorted ``keys`` and what belongs to them, cut into one row for each place."""
-    width = -(-(1 << KEY_BITS) // places)
+def dealt(block: int, size: int, keys: np.ndarray, counts: np.ndarray, places: int, spelling: np.ndarray | None = None,
+          together: int = 0) -> pa.RecordBatch:
+    """Sorted ``keys`` and what belongs to them, cut into one row for each place.
+
+    Keys that differ only in their last ``together`` bits have the same place.
+    """
+    width = -(-(1 << KEY_BITS - together) // places) << together
     cuts = [0, *np.searchsorted(keys, np.arange(1, places) * width).tolist(), len(keys)]
     return parcels([(place, block, size, b - a, compressed(np.diff(keys[a:b], prepend=0)), compressed(counts[a:b]),
                      None if spelling is None else compressed(spelling[a:b]))
@@ -169,44 +170,150 @@ def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                             None if spelling is None else compressed(spelling[start:stop]))])
 
 
-def spelled(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all words, each between START and STOP, and where each ends."""
-    data = b"".join([b" %b\n" % w for w in words.cast(pa.binary()).to_pylist()])
-    data = np.frombuffer(data, np.uint8)
-    return data, np.flatnonzero(data == STOP)
+def by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, dict[int, list[np.ndarray]], list[np.ndarray]]]:
+    """Every block's content with the counts, by size, and spellings that came back for it."""
+    content = None
+    for batch in batches:
+        for _, _, size, n, _, data, chances in zip(*(c.to_pylist() for c in batch.columns)):
+            if size == 0:
+                if content:
+                    yield content, counts, spelling
+                content, counts, spelling = pickle.loads(pa.decompress(data, n, "zstd", asbytes=True)), defaultdict(list), []
+            else:
+                if data:
+                    counts[size].append(expanded(data, n))
+                if chances:
+                    spelling.append(expanded(chances, n, np.float64))
+    if content:
+        yield content, counts, spelling
+
+
+def returned(parcels: DataFrame) -> DataFrame:
+    return parcels.repartition("block").sortWithinPartitions("block", "size", "place")
+
+
+def spelled(words: list[bytes]) -> np.ndarray:
+    """The bytes of all words, each between START and STOP."""
+    return np.frombuffer(b"".join([b" %b\n" % w for w in words]), np.uint8)
+
+
+def endings(data: np.ndarray) -> np.ndarray:
+    """For every spelled byte but START: it and the ORDER - 1 bytes before it, as one key.
+
+    STOP stands for what lies before the word.  The key begins with a mixture of the
+    two bytes before the last, so that all that can follow these two has one place.
+    """
+    at = np.arange(len(data))
+    inside = at - np.maximum.accumulate(np.where(data == START, at, 0))
+    runs = data.astype(np.int64)
+    for back in range(1, ORDER):
+        runs |= np.where(inside >= back, np.roll(data, back), STOP).astype(np.int64) << 8 * back
+    return (((runs >> 8 & 0xFFFF) * 40503 & 0xFFFF) << 8 * ORDER | runs)[data != START]
+
+
+def short_grams(words: DataFrame) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Sorted runs of one and of two bytes in the spelled ``word`` column, and their counts."""
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        one, two = np.zeros(1 << 8, np.int64), np.zeros(1 << 16, np.int64)
+        for batch in batches:
+            data = spelled(batch["word"].cast(pa.binary()).to_pylist())
+            one += np.bincount(data, minlength=len(one))
+            two += np.bincount((data[:-1].astype(np.int64) << 8 | data[1:])[data[1:] != START], minlength=len(two))
+        for size, n in ((1, one), (2, two)):
+            found = np.flatnonzero(n)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), size)), pa.array(found), pa.array(n[found])], ["size", "gram", "n"])
+
+    grams = (words.select("word").mapInArrow(tally, "size long, gram long, n long").groupBy("size", "gram").agg(F.sum("n").alias("n"))
+             .toArrow().sort_by([("size", "ascending"), ("gram", "ascending")]))
+    size, gram, n = (grams[c].to_numpy() for c in ("size", "gram", "n"))
+    return [gram[size == k] for k in (1, 2)], [n[size == k] for k in (1, 2)]
+
+
+def spelling_trie(short: tuple[list[np.ndarray], list[np.ndarray]], runs: np.ndarray, counts: np.ndarray) -> Trie:
+    """The trie of all n-grams that tell what follows the two bytes that ``runs`` share.
+
+    ``runs`` are different ``endings`` with their ``counts``.  Runs of one and two
+    bytes are counted over all words; longer ones have all their counts here.
+    Beginnings of runs, which the trie needs as paths, may be counted in part.
+    """
+    grams, totals = [*short[0]], [*short[1]]
+    for size in range(3, ORDER + 1):
+        found, n = [], []
+        for skipped in range(ORDER - size + 1):
+            whole = runs >> 8 * (skipped + size - 1) & 255 != STOP
+            gram, which = np.unique(runs[whole] >> 8 * skipped & ((1 << 8 * size) - 1), return_inverse=True)
+            found.append(gram)
+            n.append(np.bincount(which, counts[whole], len(gram)).astype(np.int64))
+        gram, which = np.unique(np.concatenate(found), return_inverse=True)
+        most = np.zeros(len(gram), np.int64)
+        np.maximum.at(most, which, np.concatenate(n))
+        grams.append(gram)
+        totals.append(most)
+    return build_trie(grams, totals, START)
+
+
+def word_table(counts: DataFrame, places: int) -> DataFrame:
+    """Parcels of all words with ``seen`` and the log10 chance of their spelling.
+
+    Only different words with ``seen`` above 0 are learnt from.  Each place builds and
+    uses the part of the trie for its own pairs of bytes, so no task or driver holds all of it.
+    """
+    short = counts.sparkSession.sparkContext.broadcast(short_grams(counts.where("seen > 0")))
 
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, numbers = TaskContext.get().partitionId(), count()
 
-def gram_counts(words: DataFrame) -> DataFrame:
-    """``size``, ``gram`` and ``n`` for runs of 1 to ORDER bytes in the spelled ``word`` column."""
-    def runs(data: np.ndarray) -> Iterator[pa.RecordBatch]:
-        word, gram = np.cumsum(data == START), data.astype(np.int64)
-        for size in range(1, ORDER + 1):
-            if size > 1:
-                gram = gram[:-1] << 8 | data[size - 1:]
-            values, n = np.unique(gram[word[:len(gram)] == word[size - 1:]], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), size)), pa.array(values), pa.array(n)], ["size", "gram", "n"])
+        def block(words: list[bytes], seen: list[int]) -> Iterator[pa.RecordBatch]:
+            k = next(numbers)
+            content = pickle.dumps((words, seen))
+            yield parcels([((part + k) % places, part << 32 | k, 0, len(content), None, pa.compress(content, "zstd", asbytes=True), None)])
+            runs, which = np.unique(endings(spelled(words)), return_inverse=True)
+            learnt = np.repeat(np.array(seen) > 0, [len(w) + 1 for w in words])
+            yield dealt(part << 32 | k, 1, runs, np.bincount(which, learnt, len(runs)).astype(np.int64), places, together=8 * ORDER)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        words, seen, size = [], [], 0
         for batch in batches:
-            held.append(spelled(batch["word"])[0])
-            size += len(held[-1])
+            words += batch["word"].cast(pa.binary()).to_pylist()
+            seen += batch["seen"].to_pylist()
+            size += batch["word"].nbytes
             if size > SPELLED_AT_ONCE:
-                yield from runs(np.concatenate(held))
-                held, size = [], 0
-        if size:
-            yield from runs(np.concatenate(held))
+                yield from block(words, seen)
+                words, seen, size = [], [], 0
+        if words:
+            yield from block(words, seen)
 
-    return words.select("word").mapInArrow(count, "size long, gram long, n long").groupBy("size", "gram").agg(F.sum("n").alias("n"))
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = []
+        for batch in batches:
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                if row[2]:
+                    rows.append(row)
+                else:
+                    yield parcels([row])
+        if not rows:
+            return
+        runs, which = np.unique(np.concatenate([np.cumsum(expanded(r[4], r[3])) for r in rows]), return_inverse=True)
+        n = np.bincount(which, np.concatenate([expanded(r[5], r[3]) for r in rows]), len(runs)).astype(np.int64)
+        runs &= (1 << 8 * ORDER) - 1
+        trie = spelling_trie(short.value, runs[n > 0], n[n > 0])
+        data = np.stack([runs >> 8 * back & 255 for back in reversed(range(ORDER))], axis=1).astype(np.uint8)
+        step = SPELLED_AT_ONCE // ORDER
+        chance = np.concatenate([trie.log10(data[i:i + step].ravel())[ORDER - 1::ORDER] for i in range(0, len(data), step)])[which]
+        stop = 0
+        for place, number, size, n, *_ in rows:
+            start, stop = stop, stop + n
+            yield parcels([(place, number, size, n, None, None, compressed(chance[start:stop]))])
 
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (words, seen), _, chances in by_block(batches):
+            chance = np.concatenate(chances)[np.unique(endings(spelled(words)), return_inverse=True)[1]]
+            sizes = np.array([len(w) + 1 for w in words])
+            chance, keys = np.add.reduceat(chance, np.cumsum(sizes) - sizes), shortened(word_keys(words))
+            order = np.argsort(keys)
+            yield dealt(-1, 1, keys[order], np.array(seen)[order], places, chance[order])
 
-def spelling_trie(words: DataFrame) -> Trie:
-    """The trie of the distinct words' n-grams that reach LEAST_SHARE."""
-    grams = stored(gram_counts(words), "grams")
-    total = grams.where("size = 1").agg(F.sum("n")).first()[0] or 0
-    kept = grams.where(F.col("n") >= max(1, math.ceil(LEAST_SHARE * total))).toArrow().sort_by([("size", "ascending"), ("gram", "ascending")])
-    size, gram, n = (kept[c].to_numpy() for c in ("size", "gram", "n"))
-    return build_trie([gram[size == k] for k in range(1, ORDER + 1)], [n[size == k] for k in range(1, ORDER + 1)], START)
+    asked = counts.select("word", "seen").mapInArrow(ask, PARCEL_SQL).repartitionById(places, F.col("place"))
+    return returned(asked.mapInArrow(answer, PARCEL_SQL)).mapInArrow(spell, PARCEL_SQL)
 
 
 def scores(docs: DataFrame, held_out: str = "false") -> DataFrame:
@@ -230,24 +337,10 @@ def scores(docs: DataFrame, held_out: str = "false") -> DataFrame:
     train, fresh = size["seen"], (size["once"] + 1) / (size["seen"] + 2) if size["seen"] else 1.0
     base = math.log10(train + 0.1 * (size["types"] + 1))
     places = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size["tokens"] // PLACE_TOKENS))
-    trie = spark.sparkContext.broadcast(spelling_trie(counts.where("seen > 0")).to_bytes())
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, found = Trie.mapped(trie.value), []
-        for batch in batches:
-            if batch.num_rows:
-                data, ends = spelled(batch["word"])
-                chance = np.where(data == START, 0.0, model.log10(data))
-                chance = np.diff(np.concatenate([[0.0], np.cumsum(chance)[ends]]))
-                found.append((shortened(word_keys(batch["word"].cast(pa.binary()).to_pylist())), batch["seen"].to_numpy(), chance))
-        if found:
-            keys, seen, chance = map(np.concatenate, zip(*found))
-            order = np.argsort(keys)
-            yield dealt(-1, 1, keys[order], seen[order], places, chance[order])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def scored(content: bytes, counts: dict[int, list[np.ndarray]], spelling: list[np.ndarray]) -> pa.RecordBatch:
-            names, held, sizes, ids, keys, end = pickle.loads(content)
+        def scored(content: tuple, counts: dict[int, list[np.ndarray]], spelling: list[np.ndarray]) -> pa.RecordBatch:
+            names, held, sizes, ids, keys, end = content
             order = np.argsort(shortened(keys), kind="stable")
             seen, chance = np.zeros(len(keys)), np.zeros(len(keys))
             seen[order], chance[order] = np.concatenate(counts[1]), np.concatenate(spelling)
@@ -269,20 +362,9 @@ def scores(docs: DataFrame, held_out: str = "false") -> DataFrame:
                 [pa.array(names, pa.int64()), pa.array(held, pa.bool_()), pa.array(sizes), pa.array(known), pa.array(np.full(len(sizes), train)),
                  pa.array(plain), pa.array(whole)], ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-        content = None
-        for batch in batches:
-            for _, _, size, n, _, data, chances in zip(*(c.to_pylist() for c in batch.columns)):
-                if size == 0:
-                    if content:
-                        yield scored(content, counts, spelling)
-                    content, counts, spelling = pa.decompress(data, n, "zstd", asbytes=True), defaultdict(list), []
-                else:
-                    counts[size].append(expanded(data, n))
-                    if size == 1:
-                        spelling.append(expanded(chances, n, np.float64))
-        if content:
-            yield scored(content, counts, spelling)
+        for block in by_block(batches):
+            yield scored(*block)
 
-    met = asked(table, places).union(counts.mapInArrow(spell, PARCEL_SQL)).repartitionById(places, F.col("place"))
-    return met.mapInArrow(answered, PARCEL_SQL).repartition("block").sortWithinPartitions("block", "size", "place").mapInArrow(
+    met = asked(table, places).union(word_table(counts, places)).repartitionById(places, F.col("place"))
+    return returned(met.mapInArrow(answered, PARCEL_SQL)).mapInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -238,7 +238,16 @@ def test_word_probabilities_follow_the_counts_of_runs(spark, monkeypatch):
 
 def test_spelling_probabilities_sum_to_at_most_one(spark):
     words = spark.createDataFrame([(w,) for w in {w for _, t in corpus(11) if t for w in t.lower().split()}], "word string")
-    trie = Trie.mapped(lm_scoring.spelling_trie(words).to_bytes())
+    runs, n = np.unique(lm_scoring.endings(lm_scoring.spelled([r.word.encode() for r in words.collect()])), return_counts=True)
+    trie = Trie.mapped(lm_scoring.spelling_trie(lm_scoring.short_grams(words), runs & (1 << 40) - 1, n).to_bytes())
     for context in (b" ", b" k", b" ka", b" kalo", b"zz", " kaé".encode()):
         chance = sum(10 ** trie.log10(np.frombuffer(context + bytes([b]), np.uint8))[-1] for b in range(256))
         assert 0.97 < chance <= 1 + 1e-9
+
+
+def test_rare_spellings_count_in_a_large_vocabulary(spark):
+    common = " ".join(f"{i * 7919 % 1_000_003:09d}" for i in range(150_000))
+    rows = [(1, common), (2, "\u0298\u01c2\u01c1\u026e"), (100, "\u0298\u01c2\u01c1"), (200, "\u0398\u0782\u0841\u096e")]
+    got = {r.doc_id: r for r in lm_scoring.scores(documents(spark, rows), "doc_id >= 100").collect()}
+    assert got[100].n_known == got[200].n_known == 1
+    assert got[100].score > got[200].score + 8
