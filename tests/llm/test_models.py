@@ -251,3 +251,11 @@ def test_rare_spellings_count_in_a_large_vocabulary(spark):
     got = {r.doc_id: r for r in lm_scoring.scores(documents(spark, rows), "doc_id >= 100").collect()}
     assert got[100].n_known == got[200].n_known == 1
     assert got[100].score > got[200].score + 8
+
+
+def test_a_rare_language_is_learnt_from_all_texts(spark):
+    rng = random.Random(13)
+    rare = " ".join(f"q{i}x" for i in range(30))
+    rows = [*((i, " ".join(rng.choices(["ka", "lo", "mi", "ren"], k=10))) for i in range(4000)), (5000, rare), (9000, rare)]
+    row = lm_scoring.scores(documents(spark, rows), "doc_id = 9000").where("held_out").first()
+    assert row.n_known == 31 and row.score > row.base_score + 30
