@@ -14,13 +14,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.llm.common import row_key, stored
 from tabflow.llm.components import connected_components
 
 BLOCK = 1 << 15  # shingles whose bits are counted at once
+CROWD = 20_000  # fingerprints that one task may compare with each other
 
 
 def covering_masks(radius: int) -> list[int]:
@@ -76,21 +77,54 @@ def spanning_links(values: np.ndarray, radius: int) -> list[tuple[int, int]]:
     return links
 
 
+def narrower(mask: int, radius: int) -> list[int]:
+    """Masks with more bits than ``mask``; values that agree under it and are at most ``radius`` bits apart agree under one."""
+    free = [1 << i for i in range(64) if not mask >> i & 1]
+    return [mask | sum(free[k::radius + 1]) for k in range(radius + 1)]
+
+
+def signed(mask: int) -> int:
+    return mask - (1 << 64) if mask >> 63 else mask
+
+
+def buckets(distinct: DataFrame, radius: int, crowd: int = CROWD) -> DataFrame:
+    """``mask``, ``masked`` and ``fingerprint``: any two at most ``radius`` bits apart share a mask and masked value.
+
+    Where more than ``crowd`` fingerprints do, they are divided under narrower masks,
+    until at most ``radius`` bits are free.
+    """
+    def under(table: DataFrame, masks: Column) -> DataFrame:
+        return table.select("fingerprint", F.explode(masks).alias("mask")).select(
+            "mask", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("masked"), "fingerprint")
+
+    keys, done = under(distinct, F.array(*[F.lit(signed(m)).cast("long") for m in covering_masks(radius)])), []
+    while True:
+        crowds = stored(keys.groupBy("mask", "masked").agg(F.count("*").alias("n")).where(F.col("n") > crowd).drop("n"), "crowds")
+        masks = [r.mask for r in crowds.select("mask").distinct().collect()]
+        masks = [m for m in masks if 64 - (m % (1 << 64)).bit_count() > radius]
+        if not masks:
+            break
+        crowds = F.broadcast(crowds.where(F.col("mask").isin(masks)))
+        done.append(keys.join(crowds, ["mask", "masked"], "left_anti"))
+        finer = F.create_map(*[x for m in masks for x in (
+            F.lit(m).cast("long"), F.array(*[F.lit(signed(f)).cast("long") for f in narrower(m % (1 << 64), radius)]))])
+        keys = stored(under(keys.join(crowds, ["mask", "masked"], "left_semi"), finer[F.col("mask")]).distinct(), "divided")
+    for part in done:
+        keys = keys.union(part)
+    return keys
+
+
 def fingerprint_links(distinct: DataFrame, radius: int) -> DataFrame:
     """Pairs ``a``, ``b`` of fingerprints at most ``radius`` bits apart, enough to connect all such pairs.
 
-    Every table's equal masked values meet in one sorted run.  Only distinct
+    Every mask's equal masked values meet in one sorted run.  Only distinct
     fingerprints take part: eight bytes each, however many documents share one.
     """
-    masks = F.array(*[F.lit(m - (1 << 64) if m >> 63 else m).cast("long") for m in covering_masks(radius)])
-    keys = distinct.select("fingerprint", F.posexplode(masks).alias("hash_table", "mask")).select(
-        "hash_table", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("masked"), "fingerprint")
-
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_run: list[np.ndarray] = []
 
         def pairs(run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            """Links of sorted rows (table, masked, fingerprint)."""
+            """Links of sorted rows (mask, masked, fingerprint)."""
             cuts = np.flatnonzero((run[1:, :2] != run[:-1, :2]).any(axis=1)) + 1
             begin, end = np.concatenate([[0], cuts]), np.concatenate([cuts, [len(run)]])
             values = run[:, 2].view(np.uint64)
@@ -121,7 +155,7 @@ def fingerprint_links(distinct: DataFrame, radius: int) -> DataFrame:
         if open_run:
             yield batch_of(np.concatenate(open_run))
 
-    return (keys.repartition("hash_table", "masked").sortWithinPartitions("hash_table", "masked", "fingerprint")
+    return (buckets(distinct, radius).repartition("mask", "masked").sortWithinPartitions("mask", "masked", "fingerprint")
             .mapInArrow(link, "a long, b long").distinct())
 
 
@@ -136,7 +170,7 @@ def near_duplicates(docs: DataFrame, width: int = 4, radius: int = 4) -> DataFra
     """
     table = stored(fingerprints(docs, width).withColumn("row", F.monotonically_increasing_id()), "fingerprints")
     order = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row")
-    distinct = table.groupBy("fingerprint").agg(F.min(order).alias("first"))
+    distinct = stored(table.groupBy("fingerprint").agg(F.min(order).alias("first")), "distinct_fingerprints")
     roots = connected_components(fingerprint_links(distinct, radius)).withColumnRenamed("node", "fingerprint")
     placed = stored(distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")), "roots")
     # Stored first, so that the join can split a component with very many fingerprints.

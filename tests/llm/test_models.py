@@ -259,3 +259,16 @@ def test_a_rare_language_is_learnt_from_all_texts(spark):
     rows = [*((i, " ".join(rng.choices(["ka", "lo", "mi", "ren"], k=10))) for i in range(4000)), (5000, rare), (9000, rare)]
     row = lm_scoring.scores(documents(spark, rows), "doc_id = 9000").where("held_out").first()
     assert row.n_known == 31 and row.score > row.base_score + 30
+
+
+def test_crowded_buckets_are_divided_without_losing_pairs(spark):
+    rng = random.Random(14)
+    first = rng.getrandbits(62)
+    values = sorted({first ^ sum(1 << b for b in rng.sample(range(0, 60, 3), 3)) for _ in range(400)})
+    found = near_dedup.buckets(spark.createDataFrame([(v,) for v in values], "fingerprint long"), 4, 60).collect()
+    groups = defaultdict(set)
+    for r in found:
+        groups[r.mask, r.masked].add(r.fingerprint)
+    assert max(map(len, groups.values())) <= 60
+    met = {(a, b) for group in groups.values() for a in group for b in group}
+    assert all((a, b) in met for a in values for b in values if (a ^ b).bit_count() <= 4)
