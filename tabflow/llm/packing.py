@@ -152,11 +152,13 @@ def packed(pieces: DataFrame, window: int) -> DataFrame:
     ``pieces`` has ``doc_id``, ``start`` and ``length`` (1 to ``window``) and may
     have more columns, all of which are kept; existing columns named
     ``sequence_id`` or ``offset`` are replaced.  Pieces are dealt to groups of
-    about ``GROUP_PIECES`` by a hash, so no group grows with the table and a
-    document with very many pieces is spread over groups.  Each group wastes at
+    about ``GROUP_PIECES`` by a hash that includes a row number, so no group grows
+    with the table, however many pieces share a doc_id or have none.  Each group wastes at
     most a few windows.
     """
-    pieces = pieces.drop("sequence_id", "offset")
+    # Stored with their numbers, so that a task that runs again deals them alike.
+    numbered = stored(pieces.drop("sequence_id", "offset").withColumn("_piece", F.monotonically_increasing_id()), "pieces")
+    pieces = numbered.drop("_piece")
     groups = max(1, -(-pieces.count() // GROUP_PIECES))
     schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
 
@@ -165,7 +167,7 @@ def packed(pieces: DataFrame, window: int) -> DataFrame:
         sequence, offset = best_fit(part["length"].to_numpy(), window)
         return part.assign(sequence_id=sequence * groups + key[0], offset=offset)
 
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
+    dealt = numbered.withColumn("_group", F.pmod(F.xxhash64("doc_id", "start", "_piece"), F.lit(groups))).drop("_piece")
     return dealt.groupBy("_group").applyInPandas(pack, schema)
 
 
@@ -176,5 +178,4 @@ def packed_documents(docs: DataFrame, tokenizer_json: str, window: int = 2048, e
     ``token_pieces`` returns the same pieces with their ids.
     """
     pieces = token_pieces(docs, tokenizer_json, window, end_id)
-    return packed(stored(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"),
-                         "pieces"), window)
+    return packed(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"), window)

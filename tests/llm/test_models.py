@@ -272,3 +272,10 @@ def test_crowded_buckets_are_divided_without_losing_pairs(spark):
     assert max(map(len, groups.values())) <= 60
     met = {(a, b) for group in groups.values() for a in group for b in group}
     assert all((a, b) in met for a in values for b in values if (a ^ b).bit_count() <= 4)
+
+
+def test_pieces_without_an_id_are_spread_over_groups(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 50)
+    pieces = spark.createDataFrame([(None, 0, 5)] * 400, "doc_id long, start long, length long")
+    got = packing.packed(pieces, 16).collect()
+    assert len(got) == 400 and max(Counter(r.sequence_id % 8 for r in got).values()) < 120
