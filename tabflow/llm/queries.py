@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabflow.llm import (common, decontaminate, exact_dedup, language_id, lm_scoring, near_dedup, packing, quality,
-                         sharding, substring_dedup, token_counts)
+from tabflow.llm import (common, decontaminate, divergence, exact_dedup, fingerprints, language_id, lm_scoring, near_dedup,
+                         packing, quality, sharding, substring_dedup, token_counts)
+from tabflow.llm import spelling_variants as word_variants
 from tabflow.sources.tables import load_table
 
 SHARDS = 40
@@ -88,3 +89,18 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     found = decontaminate.contamination(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"), "contaminated")
+
+
+def fingerprint_robustness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of all documents, and how alike they stay after an edit."""
+    return fingerprints.edit_likeness(load_table(spark, data_dir, "documents"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sources of a language write differently, and by which words."""
+    return divergence.source_divergence(load_table(spark, data_dir, "documents"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of the corpus, each with the more common word that it misspells."""
+    return word_variants.spelling_variants(load_table(spark, data_dir, "documents"))
