@@ -21,7 +21,7 @@ TOP_TERMS = 200
 #: Shares of terms are whole numbers out of this many.
 SCALE = 1_000_000_000
 #: Distinct terms that a task counts before it passes its counts on.
-HELD_TERMS = 200_000
+HELD_TERMS = 400_000
 
 #: Letters and all bytes of non-ASCII characters stay, with A-Z in lower case; anything else parts terms.
 _LETTERS = bytes(b if b > 127 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
@@ -132,31 +132,34 @@ def _pairs(used: DataFrame, groups: DataFrame) -> DataFrame:
     """Add up the divergence of every source from every other source of its language.
 
     All terms first count as absent from both sources.  Terms that one of them uses
-    then correct this by their count there, and terms that both use by the pair of counts.
+    then correct this by their count there, and terms that both use by the pair of
+    counts.  Both directions of two sources come from the same cells.
     """
-    own = groups.select("lang", "source", "terms", "total")
-    other = own.select("lang", F.col("source").alias("item"), F.col("total").alias("item_total"))
-    pairs = own.join(other, "lang").where("source <> item")
+    absent = share(F.lit(0).cast("long"), F.col("total"), F.col("terms"))
+    own = groups.select("lang", "source", "terms", "total", absent.alias("p0"))
+    other = own.select("lang", F.col("source").alias("item"), F.col("total").alias("item_total"), F.col("p0").alias("q0"))
+    pairs = own.join(other, "lang").where("source < item")
     alone = stored(used.groupBy("lang", "source", "n").agg(F.count("*").alias("size")), "cells")
+    item_alone = alone.select("lang", F.col("source").alias("item"), F.col("n").alias("item_n"), "size")
     others = used.select("lang", "term", F.col("source").alias("item"), F.col("n").alias("item_n"))
-    shared = (used.join(others, ["lang", "term"]).where("source <> item")
+    shared = (used.join(others, ["lang", "term"]).where("source < item")
               .groupBy("lang", "source", "item", "n", "item_n").agg(F.count("*").alias("size")))
-    zero = F.lit(0).cast("long")
 
-    def value(n: Column, item_n: Column) -> Column:
-        return divergence(share(n, F.col("total"), F.col("terms")), share(item_n, F.col("item_total"), F.col("terms")))
-
-    n, item_n, size = F.col("n"), F.col("item_n"), F.col("size").cast("decimal(20,0)")
-    absent = value(zero, zero)
-    parts = [
-        pairs.select("lang", "source", "item", (absent * F.col("terms").cast("decimal(20,0)")).alias("value")),
-        pairs.join(alone, ["lang", "source"]).select("lang", "source", "item", ((value(n, zero) - absent) * size).alias("value")),
-        pairs.join(alone.select("lang", F.col("source").alias("item"), F.col("n").alias("item_n"), "size"), ["lang", "item"]).select(
-            "lang", "source", "item", ((value(zero, item_n) - absent) * size).alias("value")),
-        pairs.join(shared, ["lang", "source", "item"]).select(
-            "lang", "source", "item", ((value(n, item_n) - value(n, zero) - value(zero, item_n) + absent) * size).alias("value"))]
+    p, q = share(F.col("n"), F.col("total"), F.col("terms")), share(F.col("item_n"), F.col("item_total"), F.col("terms"))
+    p0, q0 = F.col("p0"), F.col("q0")
+    corrections = [
+        (pairs.withColumn("size", F.col("terms")), lambda f: f(p0, q0)),
+        (pairs.join(alone, ["lang", "source"]), lambda f: f(p, q0) - f(p0, q0)),
+        (pairs.join(item_alone, ["lang", "item"]), lambda f: f(p0, q) - f(p0, q0)),
+        (pairs.join(shared, ["lang", "source", "item"]), lambda f: f(p, q) - f(p, q0) - f(p0, q) + f(p0, q0))]
     sums = None
-    for part in parts:
-        part = part.groupBy("lang", "source", "item").agg(F.sum(F.col("value").cast("decimal(38,0)")).alias("value"))
+    for cells, measured in corrections:
+        there, back = measured(divergence), measured(lambda a, b: divergence(b, a))
+        part = cells.groupBy("lang", "source", "item").agg(*[
+            F.sum((value * F.col("size").cast("decimal(18,0)")).cast("decimal(38,0)")).alias(name)
+            for name, value in (("there", there), ("back", back))])
         sums = part if sums is None else sums.unionByName(part)
-    return _ranked(sums.groupBy("lang", "source", "item").agg(F.sum("value").cast("long").alias("value")), "pair")
+    both = sums.groupBy("lang", "source", "item").agg(F.sum("there").cast("long").alias("there"), F.sum("back").cast("long").alias("back"))
+    return _ranked(both.select("lang", F.inline(F.array(
+        F.struct("source", "item", F.col("there").alias("value")),
+        F.struct(F.col("item").alias("source"), F.col("source").alias("item"), F.col("back").alias("value"))))), "pair")
