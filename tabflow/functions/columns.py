@@ -98,8 +98,3 @@ def truncate_to_long(c: str | Column) -> Column:
 def stable_hash(*cols: str | Column) -> Column:
     """A 64-bit hash of the values, the same on every executor and run."""
     return F.xxhash64(*[_col(c) for c in cols])
-
-
-def uniform_index(n: str | Column, *cols: str | Column) -> Column:
-    """A uniform pseudo-random index in ``[0, n)`` derived from ``cols``."""
-    return F.pmod(stable_hash(*cols), _col(n).cast("bigint"))

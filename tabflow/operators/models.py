@@ -20,7 +20,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.operators.encoding import MISSING
@@ -28,11 +28,10 @@ from tabflow.operators.sampling import indexed_within, row_hash
 
 VECTOR = "features_vec"
 
-# Partitions of every training input, from the session setting of this name.
-# Iterative learners run several jobs per iteration, so set it to about the
-# cluster's cores.  It never follows the row count.
+# Partitions of every training input: the setting of this name, else the cluster's
+# cores.  Iterative learners run several jobs per iteration, so every core should
+# get a share of the rows, and more shares than cores would only add tasks.
 FIT_PARTITIONS_SETTING = "spark.tabflow.fitPartitions"
-FIT_PARTITIONS = 8
 
 # Settings of the diagnosis forest: 10 trees grown until pure (up to
 # MLlib's depth limit of 30), the square root of the feature count tried
@@ -47,6 +46,11 @@ def with_vector(df: DataFrame, array_col: str = "features", out: str = VECTOR) -
     return df.withColumn(out, array_to_vector(F.col(array_col)))
 
 
+def fit_partitions(spark: SparkSession) -> int:
+    """Over how many tasks a fit is spread.  Fits repeat exactly with the same number."""
+    return int(spark.conf.get(FIT_PARTITIONS_SETTING, str(spark.sparkContext.defaultParallelism)))
+
+
 def training_input(df: DataFrame, vector: str | None = VECTOR) -> DataFrame:
     """Cache the training rows in an order that depends on their values alone.
 
@@ -54,9 +58,8 @@ def training_input(df: DataFrame, vector: str | None = VECTOR) -> DataFrame:
     placed and sorted by a hash of their values (all columns but ``vector``),
     so equal inputs give equal models however they are stored.
     """
-    parts = int(df.sparkSession.conf.get(FIT_PARTITIONS_SETTING, str(FIT_PARTITIONS)))
     place = F.xxhash64(*[c for c in df.columns if c != vector])
-    return df.repartition(parts, place).sortWithinPartitions(place).cache()
+    return df.repartition(fit_partitions(df.sparkSession), place).sortWithinPartitions(place).cache()
 
 
 def forest(seed: int = FOREST_SEED, num_trees: int = FOREST_TREES, bootstrap: bool = True,
@@ -93,34 +96,6 @@ def fit_logistic_ovr(train: DataFrame, n_rows: int, parallelism: int = 4):
     return model
 
 
-# Upper bound on the per-class models fitted at the same time.
-MAX_PARALLEL_FITS = 32
-
-
-def fit_boosted_ovr(train: DataFrame, max_iter: int, max_depth: int, step: float, seed: int,
-                    subsample: float = 1.0, feature_fraction: str = "all", min_gain: float = 0.0,
-                    parallelism: int | None = None):
-    """Multiclass boosting: one binary boosted-tree model per class, best margin wins.
-
-    MLlib's boosted trees are binary, so every class gets its own model;
-    each model's raw margin orders the classes the same way as its
-    probability.  By default all classes (up to ``MAX_PARALLEL_FITS``) are
-    fitted at once: every boosting round is a short distributed job, so a
-    second wave of fits would add a whole sequence of rounds to the wall time.
-    """
-    data = training_input(with_vector(train))
-    if parallelism is None:
-        top = data.agg(F.max("label").alias("m")).first()["m"]
-        parallelism = max(1, min(MAX_PARALLEL_FITS, int(top or 0) + 1))
-    gbt = GBTClassifier(featuresCol=VECTOR, labelCol="label", maxIter=max_iter, maxDepth=max_depth,
-                        stepSize=step, subsamplingRate=subsample, featureSubsetStrategy=feature_fraction,
-                        minInfoGain=min_gain, seed=seed)
-    ovr = OneVsRest(classifier=gbt, featuresCol=VECTOR, labelCol="label", parallelism=parallelism)
-    model = ovr.fit(data)
-    data.unpersist()
-    return model
-
-
 def oob_accuracy(train: DataFrame, seed: int = FOREST_SEED, num_trees: int = FOREST_TREES) -> tuple[int, float]:
     """Out-of-bag accuracy of a forest whose bootstrap samples are drawn explicitly.
 

@@ -16,10 +16,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabflow.functions.columns import utc_time
+from tabflow.operators.boosting import Settings, class_shares, fit_boosted_trees
 from tabflow.operators.cleaning import clean_impressions
 from tabflow.operators.evaluation import EPS, calibration_bins, clipped, log_loss, log_loss_expr
 from tabflow.operators.encoding import MISSING, feature_array
-from tabflow.operators.models import fit_conversion_model, score_probability
+from tabflow.operators.models import fit_conversion_model, fit_partitions, score_probability
 from tabflow.plans.conversion import (
     CUTOFF_DAY,
     TrainingTables,
@@ -34,7 +36,7 @@ from tabflow.plans.conversion import (
 from tabflow.operators.profile import ENCODING_COLUMNS
 from tabflow.plans.point_in_time import daily_item_profile
 from tabflow.schemas import CONVERSION_CATEGORICAL, CONVERSION_FEATURES, TRAINING_FEATURE_COLUMNS
-from tabflow.session import fresh_work_path, path_exists, work_path
+from tabflow.session import fresh_work_path, publish, published, work_path
 from tabflow.sources.tables import dataset_token
 from tabflow.sources.sinks import (
     load_training_tables,
@@ -103,6 +105,42 @@ def conversion_model_settings_sweep(spark: SparkSession, data_dir: str, depths:
         "max_depth int, min_leaf_rows int, train_rows bigint, holdout_rows bigint, log_loss double, chosen boolean")
 
 
+#: Trees of the purchase model that grow by the largest gain, to 7 levels at most.
+LEAFWISE = Settings(rounds=80, depth=7, leaves=63, rate=0.1, leaf_rows=20, leaf_weight=1e-3, penalty=0.0)
+
+
+def leafwise_scores(train: DataFrame, rows: DataFrame, settings: Settings = LEAFWISE) -> DataFrame:
+    """``rows`` with the ``predicted_score`` of a purchase model whose trees have a leaf cap."""
+    fitted = fit_boosted_trees(train.select("instance_id", "is_trade", feature_array(CONVERSION_FEATURES, MISSING).alias("features")),
+                               settings, label="is_trade")
+    scored = class_shares(rows.withColumn("_features", feature_array(CONVERSION_FEATURES, MISSING)), fitted, "_features", "_shares")
+    return scored.withColumn("predicted_score", F.col("_shares")[1]).drop("_features", "_shares")
+
+
+def conversion_leaf_cap_sweep(spark: SparkSession, data_dir: str, caps: Sequence[int] = (4, 8, 16, 31, 63)) -> DataFrame:
+    """Log loss of the purchase model per leaf cap, and which cap to choose.
+
+    Trees always split the leaf with the largest gain next, so a cap keeps the most
+    useful splits at any depth.  Rows are those of ``conversion_model_settings_sweep``:
+    fitted before the last training day, checked on it.
+    """
+    known, _ = temporal_sides(_impressions(spark, data_dir))
+    fitting, checking = temporal_sides(known, CUTOFF_DAY - 1)
+    training = _saved_training(spark, fitting, "leaf_cap_sweep")
+    checked = materialize(scoring_features(checking, training, keep=("is_trade",)), "leaf_cap_sweep_checked")
+    sizes = training.features.count(), checked.count()
+
+    def trial(cap: int) -> tuple:
+        scored = leafwise_scores(training.features, checked, LEAFWISE._replace(leaves=cap))
+        return cap, *sizes, log_loss(scored, "is_trade", "predicted_score")
+
+    with ThreadPoolExecutor(len(caps)) as pool:
+        trials = list(pool.map(trial, caps))
+    best = min(trials, key=lambda t: (t[3], t[0]))
+    return spark.createDataFrame([(*t, t is best) for t in trials],
+                                 "max_leaves int, train_rows bigint, holdout_rows bigint, log_loss double, chosen boolean")
+
+
 def conversion_leak_free_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout log loss with each row's own label in its item's encodings, and with earlier days only.
 
@@ -112,7 +150,7 @@ def conversion_leak_free_validation(spark: SparkSession, data_dir: str) -> DataF
     train_rows, holdout_rows = temporal_sides(_impressions(spark, data_dir))
     training = _saved_training(spark, train_rows, "leak_free_validation")
     holdout = materialize(scoring_features(holdout_rows, training, keep=("is_trade",)), "leak_free_holdout")
-    date = F.to_date(F.timestamp_seconds("context_timestamp"))
+    date = F.to_date(utc_time("context_timestamp"))
     earlier = (training.features.drop(*ENCODING_COLUMNS).withColumn("log_date", date)
                .join(daily_item_profile(clean_impressions(train_rows)), ["item_id", "log_date"])
                .select(*TRAINING_FEATURE_COLUMNS))
@@ -168,24 +206,19 @@ def conversion_offline_validation(spark: SparkSession, data_dir: str) -> DataFra
 
 def online_model_dir(spark: SparkSession, data_dir: str) -> str:
     """Where the online model and its training lookups are kept for this log."""
-    return work_path(spark, "conversion_online", dataset_token(spark, data_dir, ["ad_impressions"]))
+    return work_path(spark, "conversion_online", dataset_token(spark, data_dir, ["ad_impressions"], fit_partitions(spark)))
 
 
 def train_online_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> str:
-    """Fit the model on every row of the saved training features, and save it."""
-    model_dir = model_dir or online_model_dir(spark, data_dir)
-    fit_model(saved_training(spark, data_dir).features).write().overwrite().save(f"{model_dir}/model")
-    # Written last: a save that was cut short has no such marker and is repeated.
-    spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{model_dir}/complete")
-    return model_dir
+    """Fit the model on every row of the saved training features; returns the folder of the new version."""
+    model = fit_model(saved_training(spark, data_dir).features)
+    return publish(spark, model_dir or online_model_dir(spark, data_dir), lambda path: model.write().save(path))
 
 
 def load_online_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, TrainingTables]:
-    """The saved online model and lookups, training them first if none exist."""
-    model_dir = online_model_dir(spark, data_dir)
-    if not path_exists(spark, f"{model_dir}/complete/_SUCCESS"):
-        train_online_model(spark, data_dir, model_dir)
-    return PipelineModel.load(f"{model_dir}/model"), saved_training(spark, data_dir)
+    """The latest saved online model and its lookups, training it first if there is none."""
+    saved = published(spark, online_model_dir(spark, data_dir)) or train_online_model(spark, data_dir)
+    return PipelineModel.load(saved), saved_training(spark, data_dir)
 
 
 def online_scores(spark: SparkSession, data_dir: str, model: PipelineModel, training: TrainingTables) -> DataFrame:
@@ -210,8 +243,7 @@ def conversion_feature_importance(spark: SparkSession, data_dir: str) -> DataFra
 
 def conversion_online_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on the whole labelled log, score every new impression, write the submission."""
-    model_dir = train_online_model(spark, data_dir)
-    model = PipelineModel.load(f"{model_dir}/model")
+    model = PipelineModel.load(train_online_model(spark, data_dir))
     training = saved_training(spark, data_dir)
     path = fresh_work_path(spark, "submission")
     write_submission(online_scores(spark, data_dir, model, training), path)

@@ -19,6 +19,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabflow.operators.boosting import Settings, fit_boosted_trees, likeliest_class
 from tabflow.operators.classes import (
     class_counts,
     class_deficits,
@@ -36,9 +37,9 @@ from tabflow.operators.models import (
     FOREST_DEPTH,
     FOREST_SEED,
     FOREST_TREES,
-    fit_boosted_ovr,
     fit_forest,
     fit_logistic_ovr,
+    fit_partitions,
     oob_accuracy,
     sweep_forest_seeds,
     with_vector,
@@ -46,7 +47,7 @@ from tabflow.operators.models import (
 from tabflow.operators.sampling import oversample, random_split
 from tabflow.functions.columns import null_or_nan_to, truncate_to_long
 from tabflow.schemas import DIAGNOSIS_LABEL, MEASUREMENTS, OUTPATIENT
-from tabflow.session import fresh_work_path, list_dir, path_exists, work_path, write_once
+from tabflow.session import fresh_work_path, list_dir, path_exists, publish, published, work_path, write_once
 from tabflow.sources.tables import dataset_token, load_table
 
 LABEL = DIAGNOSIS_LABEL
@@ -69,12 +70,6 @@ def _new_records(spark: SparkSession, data_dir: str) -> DataFrame:
 # Building blocks over DataFrames.
 
 
-def class_dictionary(records: DataFrame) -> DataFrame:
-    """Per class: rows, rank and label code (null for pruned classes)."""
-    ranked = rank_classes(class_counts(records, LABEL), LABEL)
-    return ranked.withColumn("label_code", F.when(F.col("rows") > 5, F.col("rank") - 1).cast("int"))
-
-
 def prepared_rows(records: DataFrame, seed: int = OVERSAMPLE_SEED) -> DataFrame:
     """Kept classes, oversampled, outpatients only, with label and sex codes.
 
@@ -314,7 +309,7 @@ def _split_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 
 def _model_dir(spark: SparkSession, data_dir: str) -> str:
-    token = dataset_token(spark, data_dir, ["patient_records"])
+    token = dataset_token(spark, data_dir, ["patient_records"], fit_partitions(spark))
     return work_path(spark, "diagnosis_model", token)
 
 
@@ -322,7 +317,7 @@ def train_diagnosis_model(spark: SparkSession, data_dir: str, model_dir: str | N
     """Fit the forest on the training side, save it with the label dictionary.
 
     Writes ``forest`` (the MLlib model), ``labels`` (the dictionary) and
-    ``metrics`` (holdout rows and accuracy) below ``model_dir``.
+    ``metrics`` (holdout rows and accuracy) as a new version below ``model_dir``.
     """
     model_dir = model_dir or _model_dir(spark, data_dir)
     records = _records(spark, data_dir)
@@ -331,29 +326,32 @@ def train_diagnosis_model(spark: SparkSession, data_dir: str, model_dir: str | N
     pred = model.transform(with_vector(test))
     acc = accuracy(pred, "label", "prediction")
     n_train, n_test = train.count(), test.count()
-    model.write().overwrite().save(f"{model_dir}/forest")
-    label_codes(rank_classes(class_counts(records, LABEL), LABEL), LABEL).coalesce(1) \
-        .write.mode("overwrite").parquet(f"{model_dir}/labels")
-    metrics = {"train_rows": n_train, "test_rows": n_test, "accuracy": acc}
-    spark.createDataFrame([(json.dumps(metrics),)], "metrics string").coalesce(1) \
-        .write.mode("overwrite").text(f"{model_dir}/metrics")
+    metrics = {"train_rows": n_train, "test_rows": n_test, "accuracy": acc, "fit_partitions": fit_partitions(spark)}
+
+    def save(path: str) -> None:
+        model.write().save(f"{path}/forest")
+        label_codes(rank_classes(class_counts(records, LABEL), LABEL), LABEL).coalesce(1).write.parquet(f"{path}/labels")
+        spark.createDataFrame([(json.dumps(metrics),)], "metrics string").coalesce(1).write.text(f"{path}/metrics")
+
+    publish(spark, model_dir, save)
     return metrics
 
 
 def saved_metrics(spark: SparkSession, data_dir: str) -> dict:
-    """Metrics of the saved forest, which is trained first if no complete one exists.
-
-    The metrics are written last, so a save that was cut short is repeated.
-    """
+    """Metrics of the saved forest, which is trained first if no complete one exists."""
     model_dir = _model_dir(spark, data_dir)
-    if not path_exists(spark, f"{model_dir}/metrics/_SUCCESS"):
+    saved = published(spark, model_dir)
+    if saved is None:
         return train_diagnosis_model(spark, data_dir, model_dir)
-    return json.loads(spark.read.text(f"{model_dir}/metrics").first()[0])
+    return json.loads(spark.read.text(f"{saved}/metrics").first()[0])
 
 
-def load_diagnosis_model(spark: SparkSession, model_dir: str):
-    return (RandomForestClassificationModel.load(f"{model_dir}/forest"),
-            spark.read.parquet(f"{model_dir}/labels"))
+def load_diagnosis_model(spark: SparkSession, model_dir: str) -> tuple[RandomForestClassificationModel, DataFrame]:
+    """The latest complete forest below ``model_dir`` and its label dictionary; an error if there is none."""
+    saved = published(spark, model_dir)
+    if saved is None:
+        raise FileNotFoundError(f"no complete diagnosis model in {model_dir}: run diagnosis_workflow first")
+    return RandomForestClassificationModel.load(f"{saved}/forest"), spark.read.parquet(f"{saved}/labels")
 
 
 def predict_diagnoses(model, labels: DataFrame, new_records: DataFrame) -> DataFrame:
@@ -380,10 +378,7 @@ def new_record_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     The model is the one that ``diagnosis_workflow`` saved for the same labelled
     table; it is an error if there is none.
     """
-    model_dir = _model_dir(spark, data_dir)
-    if not path_exists(spark, f"{model_dir}/metrics/_SUCCESS"):
-        raise FileNotFoundError(f"no complete diagnosis model in {model_dir}: run diagnosis_workflow first")
-    model, labels = load_diagnosis_model(spark, model_dir)
+    model, labels = load_diagnosis_model(spark, _model_dir(spark, data_dir))
     return predict_diagnoses(model, labels, _new_records(spark, data_dir))
 
 
@@ -524,11 +519,15 @@ def logistic_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosted_multiclass_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout accuracy of multiclass boosting: 100 rounds, depth 3, rate 0.1."""
     train, test = _split_sides(spark, data_dir)
-    model = fit_boosted_ovr(train, max_iter=100, max_depth=3, step=0.1, seed=FOREST_SEED)
-    acc = accuracy(model.transform(with_vector(test)), "label", "prediction")
+    model = fit_boosted_trees(train.select("record_id", "copy_no", "label", "features"), Settings(rounds=100, depth=3, rate=0.1, seed=FOREST_SEED))
+    acc = accuracy(likeliest_class(test, model), "label", "prediction")
     return spark.createDataFrame([(test.count(), acc)], "test_rows bigint, accuracy double")
 
 
+#: Many rounds on changing parts of the rows and features.
+LONG_BOOSTING = Settings(rounds=1000, depth=5, rate=0.1, row_share=0.8, feature_share=0.8, seed=27)
+
+
 def subsampled_boosting_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout accuracy of long subsampled boosting on integer-coded features.
 
@@ -544,9 +543,8 @@ def subsampled_boosting_accuracy(spark: SparkSession, data_dir: str) -> DataFram
                                "features": F.array(F.col("sex_text_code").cast("double"), *ints)})
     train_f = coded.where(F.col("split") == "train")
     test_f = coded.where(F.col("split") == "test")
-    model = fit_boosted_ovr(train_f, max_iter=1000, max_depth=5, step=0.1, seed=27, subsample=0.8,
-                            feature_fraction="0.8", min_gain=0.0)
-    acc = accuracy(model.transform(with_vector(test_f)), "label", "prediction")
+    model = fit_boosted_trees(train_f.select("record_id", "copy_no", "label", "features"), LONG_BOOSTING)
+    acc = accuracy(likeliest_class(test_f, model), "label", "prediction")
     result = spark.createDataFrame([(test_f.count(), acc)], "test_rows bigint, accuracy double")
     split.unpersist()
     return result
@@ -558,8 +556,8 @@ def forest_seed_sweep(spark: SparkSession, data_dir: str, seeds=range(1, 200)) -
     Each seed's row is written as its fit ends, below a folder keyed by the
     input and the forest's settings; a rerun reads the seeds already written and fits only the rest.
     """
-    settings = f"trees{FOREST_TREES}-depth{FOREST_DEPTH}-bins{FOREST_BINS}"
-    out = work_path(spark, "forest_seed_sweep", settings, dataset_token(spark, data_dir, ["patient_records"]))
+    settings = FOREST_TREES, FOREST_DEPTH, FOREST_BINS, fit_partitions(spark)
+    out = work_path(spark, "forest_seed_sweep", dataset_token(spark, data_dir, ["patient_records"], *settings))
     done = {int(name.split("_")[1]) for name in list_dir(spark, out) if name.startswith("seed_")
             and path_exists(spark, f"{out}/{name}/_SUCCESS")}
     todo = [s for s in seeds if s not in done]

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabflow.functions.columns import utc_time
 from tabflow.operators.cleaning import clean_impressions
 from tabflow.operators.profile import ENCODING_COLUMNS
 from tabflow.plans.conversion import CLEAN_IMPRESSIONS_SQL, materialize
@@ -53,7 +54,7 @@ def daily_item_profile(clean: DataFrame) -> DataFrame:
     which are null on the first date.
     """
     rows = materialize(clean.select(
-        "item_id", F.to_date(F.timestamp_seconds("context_timestamp")).alias("log_date"), (F.col("is_trade") == 1).alias("counted"),
+        "item_id", F.to_date(utc_time("context_timestamp")).alias("log_date"), (F.col("is_trade") == 1).alias("counted"),
         (F.col("user_age_level") - 1000).alias("age"), (F.col("user_star_level") - 3000).alias("star"),
         F.col("user_gender_id").alias("gender"), (F.col("user_occupation_id") - 2000).alias("occupation")), "daily_profile_rows")
     items = earlier_statistics(rows, ["item_id"])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import time
 import uuid
 from collections.abc import Callable
 
@@ -93,6 +94,25 @@ def write_once(spark: SparkSession, path: str, write: Callable[[], None]) -> str
     return path
 
 
+def publish(spark: SparkSession, root: str, write: Callable[[str], None]) -> str:
+    """Save a new version of what lies below ``root``: ``write`` fills a new folder, then its name is published.
+
+    Readers keep finding the version before until the new one is whole.
+    """
+    name = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+    write(f"{root}/versions/{name}")
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{root}/published/{name}")
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(marker)
+    return f"{root}/versions/{name}"
+
+
+def published(spark: SparkSession, root: str) -> str | None:
+    """The folder of the latest whole version below ``root``, or None."""
+    names = list_dir(spark, f"{root}/published")
+    return f"{root}/versions/{names[-1]}" if names else None
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly below ``path`` (empty when absent)."""
     jvm = spark.sparkContext._jvm

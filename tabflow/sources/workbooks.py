@@ -217,7 +217,7 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for file_name, content in files:
         try:
             rows = decode_workbook(file_name, bytes(content))
-        except (zipfile.BadZipFile, ET.ParseError, KeyError) as err:
+        except Exception as err:  # damaged bytes can fail anywhere in unpacking, parsing or decoding
             rows = [{"file_name": file_name, "row_no": 0, "status": "quarantined",
                      "reason": f"unreadable workbook: {type(err).__name__}"}]
         frame = pd.DataFrame(rows, columns=columns)

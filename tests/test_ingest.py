@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import os
+import random
 import re
 import zipfile
 
@@ -198,6 +199,26 @@ def test_one_broken_workbook_costs_only_its_own_rows(spark):
     assert all(r.status == "quarantined" for r in rows if r.row_no == 0)
 
 
+def test_damaged_workbooks_cost_only_their_own_rows(spark):
+    """Made-up damage: one byte changed anywhere in the file, and a part marked as encrypted."""
+    sound, rng = made_up_workbook(), random.Random(4)
+    books = [("sound.xlsx", bytearray(sound))]
+    for i in range(60):
+        broken = bytearray(sound)
+        broken[rng.randrange(len(sound))] ^= 1 << rng.randrange(8)
+        books.append((f"broken{i}.xlsx", broken))
+    encrypted = bytearray(sound)
+    at = -1
+    while (at := encrypted.find(b"PK\x01\x02", at + 1)) >= 0:
+        encrypted[at + 8] |= 1
+    books.append(("encrypted.xlsx", encrypted))
+    decoded = decode_workbooks(spark.createDataFrame(books, "file_name string, content binary")).cache()
+    alone = decode_workbooks(spark.createDataFrame(books[:1], "file_name string, content binary"))
+    assert decoded.where("file_name = 'sound.xlsx'").count() == alone.count() > 0
+    assert [r.reason for r in decoded.where("file_name = 'encrypted.xlsx'").collect()] == ["unreadable workbook: RuntimeError"]
+    assert decoded.where("reason LIKE 'unreadable%'").count() > 1
+
+
 def test_workbooks_from_table(spark):
     path = os.path.join(data_root(), "sf0.01", "patient_workbooks.parquet")
     decoded = decode_workbooks(spark.read.parquet(path))

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import functions as F
 
 from tabflow.operators.evaluation import accuracy
 from tabflow.operators.models import fit_forest, oob_accuracy, with_vector
 from tabflow.plans import conversion_models, diagnosis
-from tabflow.session import work_path
+from tabflow.session import publish, published, work_path
+from tabflow.sources.tables import dataset_token
 from tests.conftest import data_root
 
 
@@ -48,6 +50,35 @@ def test_a_half_saved_forest_is_trained_again(spark, monkeypatch):
     assert diagnosis.saved_metrics(spark, data_dir) == {"accuracy": 1.0} and calls
 
 
+def test_a_second_save_that_is_cut_short_changes_nothing(spark, tmp_out):
+    publish(spark, tmp_out, lambda path: spark.range(3).write.parquet(path))
+
+    def cut_short(path: str) -> None:
+        spark.range(9).write.parquet(path)
+        raise OSError("cut short")
+
+    with pytest.raises(OSError):
+        publish(spark, tmp_out, cut_short)
+    assert spark.read.parquet(published(spark, tmp_out)).count() == 3
+    publish(spark, tmp_out, lambda path: spark.range(4).write.parquet(path))
+    assert spark.read.parquet(published(spark, tmp_out)).count() == 4
+
+
+def test_saved_results_depend_on_settings(spark):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    tokens = {dataset_token(spark, data_dir, ["patient_records"], *settings) for settings in ((), (1,), (2,), (1, 2))}
+    assert len(tokens) == 4
+
+
+@pytest.mark.parametrize("learnable,low,high", [(True, 0.9, 1.0), (False, 0.3, 0.7)])
+def test_out_of_bag_rows_were_not_learnt(spark, learnable, low, high):
+    # A tree gets its own training rows right even if the labels are random; rows it has not seen stay at chance.
+    rows = spark.range(400).select(F.array(F.rand(1), F.rand(2)).alias("features"), F.rand(3).alias("r"))
+    label = F.col("features")[0] > 0.5 if learnable else F.col("r") > 0.5
+    n, acc = oob_accuracy(rows.select("features", label.cast("double").alias("label")))
+    assert n > 380 and low <= acc <= high
+
+
 def test_oob_rows_and_range(spark):
     data_dir = os.path.join(data_root(), "sf0.01")
     train, _ = diagnosis._split_sides(spark, data_dir)
