@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tabflow.functions.columns import utc_time
 from tabflow.operators.boosting import Settings, class_shares, fit_boosted_trees
+from tabflow.operators.calibration import fit_rates, mean_interval, with_rates
 from tabflow.operators.cleaning import clean_impressions
 from tabflow.operators.evaluation import EPS, calibration_bins, clipped, log_loss, log_loss_expr
 from tabflow.operators.encoding import MISSING, feature_array
@@ -141,8 +142,8 @@ def conversion_leaf_cap_sweep(spark: SparkSession, data_dir: str, caps: Sequence
                                  "max_leaves int, train_rows bigint, holdout_rows bigint, log_loss double, chosen boolean")
 
 
-def conversion_leak_free_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holdout log loss with each row's own label in its item's encodings, and with earlier days only.
+def _models_by_encoding(spark: SparkSession, data_dir: str) -> tuple[int, DataFrame, dict[str, PipelineModel]]:
+    """Training rows, holdout features, and a model for each way to encode the training items.
 
     Both models see the same rows, settings and holdout features; only the
     four item encodings of the training rows differ.
@@ -150,16 +151,57 @@ def conversion_leak_free_validation(spark: SparkSession, data_dir: str) -> DataF
     train_rows, holdout_rows = temporal_sides(_impressions(spark, data_dir))
     training = _saved_training(spark, train_rows, "leak_free_validation")
     holdout = materialize(scoring_features(holdout_rows, training, keep=("is_trade",)), "leak_free_holdout")
-    date = F.to_date(utc_time("context_timestamp"))
-    earlier = (training.features.drop(*ENCODING_COLUMNS).withColumn("log_date", date)
+    earlier = (training.features.drop(*ENCODING_COLUMNS).withColumn("log_date", F.to_date(utc_time("context_timestamp")))
                .join(daily_item_profile(clean_impressions(train_rows)), ["item_id", "log_date"])
                .select(*TRAINING_FEATURE_COLUMNS))
-    sizes = training.features.count(), holdout.count()
-    losses = [(name, *sizes, log_loss(score_probability(fit_model(features), holdout), "is_trade", "predicted_score"))
-              for name, features in (("all_days", training.features), ("earlier_days", earlier))]
+    return training.features.count(), holdout, {"all_days": fit_model(training.features), "earlier_days": fit_model(earlier)}
+
+
+def conversion_leak_free_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout log loss with each row's own label in its item's encodings, and with earlier days only."""
+    n_train, holdout, models = _models_by_encoding(spark, data_dir)
+    sizes = n_train, holdout.count()
+    losses = [(name, *sizes, log_loss(score_probability(model, holdout), "is_trade", "predicted_score")) for name, model in models.items()]
     return spark.createDataFrame(losses, "encoding string, train_rows bigint, holdout_rows bigint, log_loss double")
 
 
+def conversion_encoding_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether item encodings from earlier days only change the holdout log loss, or whether it may be chance.
+
+    The interval comes from resampled users, since a user's rows are alike.
+    """
+    _, holdout, models = _models_by_encoding(spark, data_dir)
+    scored, kept = holdout, [*holdout.columns]
+    y = F.col("is_trade").cast("double")
+    for name, model in models.items():
+        p = clipped(F.col("predicted_score"), EPS)
+        scored = score_probability(model, scored).withColumn(name, -(y * F.log(p) + (1 - y) * F.log(1 - p))).select(*kept, name)
+        kept.append(name)
+    users = materialize(scored.groupBy("user_id").agg(F.sum(F.col("earlier_days") - F.col("all_days")).alias("total"), F.count("*").alias("n")),
+                        "loss_differences")
+    lower, upper = mean_interval(users, "user_id", "total", "n")
+    return users.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("holdout_rows"), F.count("*").alias("users"),
+        (F.sum("total") / F.sum("n")).alias("loss_difference"), F.lit(lower).cast("double").alias("lower"), F.lit(upper).cast("double").alias("upper"),
+        F.when(F.lit(upper).cast("double") < 0, "earlier_days").when(F.lit(lower).cast("double") > 0, "all_days").alias("better"))
+
+
+def calibrated_conversion_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase scores of the holdout days and of the scoring batch, corrected to purchase rates.
+
+    The correction is learnt on the holdout days, which the model has not seen.
+    """
+    train_rows, holdout_rows = temporal_sides(_impressions(spark, data_dir))
+    training = _saved_training(spark, train_rows, "calibration")
+    model = fit_model(training.features)
+    known = materialize(score_probability(model, scoring_features(holdout_rows, training, keep=("is_trade",)))
+                        .select("instance_id", F.col("is_trade").cast("int").alias("is_trade"), "predicted_score"), "calibration_holdout")
+    new = score_probability(model, scoring_features(_scoring(spark, data_dir), training)).select(
+        "instance_id", F.lit(None).cast("int").alias("is_trade"), "predicted_score")
+    rates = fit_rates(known, "is_trade", "predicted_score")
+    return with_rates(known.unionByName(new), rates, "predicted_score", "calibrated_score")
+
+
 def conversion_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training features assembled in the model's order, ready for fitting."""
     return feature_matrix(saved_training(spark, data_dir).features)

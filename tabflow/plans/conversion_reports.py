@@ -12,7 +12,18 @@ from pyspark.sql import functions as F
 
 from tabflow.operators.activity import add_time_parts
 from tabflow.operators.cleaning import dedup_rows
-from tabflow.plans.conversion import CUTOFF_DAY, _DISTINCT_TIMED_SQL, _impressions
+from tabflow.operators import sessions
+from tabflow.operators.drift import distribution_drift
+from tabflow.plans.conversion import (
+    CONVERSION_SCORING_FEATURES_SQL,
+    CONVERSION_TRAINING_FEATURES_SQL,
+    CUTOFF_DAY,
+    _DISTINCT_TIMED_SQL,
+    _impressions,
+    conversion_scoring_features,
+    saved_training,
+)
+from tabflow.schemas import CONVERSION_FEATURES
 
 
 def item_daily_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,3 +108,45 @@ SELECT user_id, count(*) AS impressions, count(DISTINCT item_id) AS items_seen,
        min(CASE WHEN is_trade = 1 THEN context_timestamp END) - min(context_timestamp) AS seconds_to_first_purchase
 FROM d GROUP BY user_id
 """
+
+
+def conversion_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model feature of the scoring batch differs from the training features."""
+    return distribution_drift(saved_training(spark, data_dir).features, conversion_scoring_features(spark, data_dir),
+                              CONVERSION_FEATURES)
+
+
+def _drift_sql() -> str:
+    def one(c: str) -> str:
+        return f"""
+SELECT '{c}' AS feature, CAST(any_value(ta) AS BIGINT) AS train_values, CAST(any_value(sa) AS BIGINT) AS scoring_values,
+       any_value(train_nulls) AS train_nulls, any_value(scoring_nulls) AS scoring_nulls,
+       max(abs(tc / nullif(ta, 0) - sc / nullif(sa, 0))) AS ks_distance,
+       CASE WHEN any_value(ta) > 0 THEN coalesce(sum(s) FILTER (t = 0), 0) / nullif(any_value(sa), 0) END AS unseen_share
+FROM (SELECT *, sum(t) OVER (ORDER BY v) AS tc, sum(s) OVER (ORDER BY v) AS sc, sum(t) OVER () AS ta, sum(s) OVER () AS sa
+      FROM (SELECT v, count(*) FILTER (w = 0) AS t, count(*) FILTER (w = 1) AS s
+            FROM (SELECT {c} AS v, 0 AS w FROM train UNION ALL SELECT {c}, 1 FROM scoring) WHERE v IS NOT NULL GROUP BY v)),
+     (SELECT count(*) - count({c}) AS train_nulls FROM train), (SELECT count(*) - count({c}) AS scoring_nulls FROM scoring)"""
+    return (f"WITH train AS MATERIALIZED ({CONVERSION_TRAINING_FEATURES_SQL}), "
+            f"scoring AS MATERIALIZED ({CONVERSION_SCORING_FEATURES_SQL})"
+            + " UNION ALL ".join(one(c) for c in CONVERSION_FEATURES))
+
+
+# Every feature's values in order, with running totals over both tables.
+CONVERSION_FEATURE_DRIFT_SQL = _drift_sql()
+
+
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's visits, at least 30 minutes apart, with what was seen and bought in them."""
+    return sessions.user_sessions(_impressions(spark, data_dir))
+
+
+USER_SESSIONS_SQL = """
+WITH g AS (SELECT *, coalesce(context_timestamp - lag(context_timestamp) OVER u >= 1800, true) AS begins
+           FROM ad_impressions WINDOW u AS (PARTITION BY user_id ORDER BY context_timestamp)),
+s AS (SELECT *, max(CASE WHEN begins THEN context_timestamp END) OVER (PARTITION BY user_id ORDER BY context_timestamp) AS session_start
+      FROM g)
+SELECT user_id, session_start, max(context_timestamp) AS session_end, count(DISTINCT instance_id) AS impressions,
+       count(DISTINCT item_id) AS items, count(DISTINCT instance_id) FILTER (is_trade = 1) AS purchases
+FROM s GROUP BY user_id, session_start
+"""

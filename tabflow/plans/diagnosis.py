@@ -32,6 +32,7 @@ from tabflow.operators.classes import (
 )
 from tabflow.operators.encoding import apply_string_codes, feature_array, fit_string_codes, sex_code
 from tabflow.operators.evaluation import accuracy, best_trial, class_metrics, confusion_counts, prediction_table
+from tabflow.operators.explanations import prediction_reasons
 from tabflow.operators.models import (
     FOREST_BINS,
     FOREST_DEPTH,
@@ -382,6 +383,17 @@ def new_record_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_diagnoses(model, labels, _new_records(spark, data_dir))
 
 
+def diagnosis_prediction_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature of a new record raised or lowered the forest's share for its diagnosis."""
+    saved_metrics(spark, data_dir)
+    model_dir = _model_dir(spark, data_dir)
+    model, labels = load_diagnosis_model(spark, model_dir)
+    scored = model.transform(with_vector(new_record_features(_new_records(spark, data_dir))))
+    named = decode_labels(scored.withColumn("prediction", F.col("prediction").cast("int")), labels, LABEL, "prediction", "predicted_diagnosis")
+    return prediction_reasons(named, spark.read.parquet(f"{published(spark, model_dir)}/forest/data"), FEATURES,
+                              {"record_id": "bigint", "predicted_diagnosis": "string"})
+
+
 def forest_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout accuracy of the seed-36 forest on the workflow's split."""
     metrics = saved_metrics(spark, data_dir)

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -70,21 +70,39 @@ class KeyedLog:
 
 
 class AppendLog:
-    """Rows appended once per micro-batch (a replayed batch overwrites its own folder)."""
+    """Rows appended once per micro-batch (a replayed batch overwrites its own folder).
 
-    def __init__(self, path: str):
+    With ``keys``, the rows of a batch lie in ``groups`` folders by a hash of these
+    columns, so that later batches read only the groups that they touch.
+    """
+
+    def __init__(self, path: str, keys: Sequence[str] = (), groups: int = 64):
         self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.groups = groups
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(batch_folder(self.path, batch_id))
+    def _group(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.groups)).cast("int")
 
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        if self.keys:
+            grouped = df.withColumn("group", self._group())
+            # Several tasks may write a group, so that one busy key does not hold a task up.
+            grouped.hint("rebalance", "group").write.mode("overwrite").partitionBy("group").parquet(batch_folder(self.path, batch_id))
+        else:
+            df.write.mode("overwrite").parquet(batch_folder(self.path, batch_id))
+
+    def read(self, spark: SparkSession, before: int | None = None, near: DataFrame | None = None) -> DataFrame | None:
+        """Rows of earlier batches; with ``near``, only the groups that its keys fall into."""
         ids = [int(n.split("=")[1]) for n in list_dir(spark, self.path) if n.startswith("batch=")]
         ids = [b for b in ids if before is None or b < before]
         if not ids:
             return None
         frame = spark.read.option("basePath", self.path).parquet(*[batch_folder(self.path, b) for b in ids])
-        return frame.drop("batch")
+        if self.keys and near is not None:
+            touched = [row["g"] for row in near.select(self._group().alias("g")).distinct().collect()]
+            frame = frame.where(F.col("group").isin(touched))
+        return frame.drop("batch", "group")
 
 
 def run_available(stream_writer_factory: Callable[[], StreamingQuery]) -> None:

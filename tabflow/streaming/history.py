@@ -52,13 +52,13 @@ def run_purchase_history(spark: SparkSession, source_dir: str, out_dir: str, che
     reader = spark.readStream.schema(LABELLED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows_log = AppendLog(f"{out_dir}/rows")
+    rows_log = AppendLog(f"{out_dir}/rows", USER_ITEM)
     counts_log = KeyedLog(f"{out_dir}/counts", ROW_KEY)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        history = rows_log.read(spark, before=batch_id)
         rows_log.write(batch, batch_id)
-        new = spark.read.parquet(batch_folder(rows_log.path, batch_id))
+        new = spark.read.parquet(batch_folder(rows_log.path, batch_id)).drop("group")
+        history = rows_log.read(spark, before=batch_id, near=new)
         counts_log.write(updated_counts(new, history), batch_id)
 
     run_available(lambda: clean_row_stream(reader.parquet(source_dir)).writeStream.outputMode("append")

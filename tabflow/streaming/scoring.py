@@ -36,13 +36,13 @@ def run_scoring(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_d
     reader = spark.readStream.schema(SCORING_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows_log = AppendLog(f"{out_dir}/rows")
+    rows_log = AppendLog(f"{out_dir}/rows", ["user_id"])
     scores_log = KeyedLog(f"{out_dir}/scores", ["instance_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        history = rows_log.read(spark, before=batch_id)
         rows_log.write(batch, batch_id)
-        new = spark.read.parquet(batch_folder(rows_log.path, batch_id))
+        new = spark.read.parquet(batch_folder(rows_log.path, batch_id)).drop("group")
+        history = rows_log.read(spark, before=batch_id, near=new)
         scores_log.write(rescored(new, history, model, training), batch_id)
 
     run_available(lambda: reader.parquet(source_dir).writeStream.outputMode("append").foreachBatch(write)

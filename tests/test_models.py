@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import functions as F
 
+from tabflow.operators.calibration import fit_rates, mean_interval, with_rates
 from tabflow.operators.evaluation import accuracy
 from tabflow.operators.models import fit_forest, oob_accuracy, with_vector
 from tabflow.plans import conversion_models, diagnosis
@@ -139,3 +141,60 @@ def test_feature_importances_rank_all_features(spark):
     rows = conversion_models.conversion_feature_importance(spark, data_dir).collect()
     assert len(rows) == 29 and sorted(r.rank for r in rows) == list(range(1, 30))
     assert abs(sum(r.importance for r in rows) - 1.0) < 1e-9
+
+
+def test_reasons_add_up_to_the_forests_shares(spark):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    reasons = diagnosis.diagnosis_prediction_reasons(spark, data_dir).toPandas()
+    new = spark.read.parquet(os.path.join(data_dir, "new_patient_records.parquet"))
+    assert len(reasons) == 16 * new.count() and not reasons.duplicated(["record_id", "feature"]).any()
+    model, _ = diagnosis.load_diagnosis_model(spark, diagnosis._model_dir(spark, data_dir))
+    scored = model.transform(with_vector(diagnosis.new_record_features(new))).toPandas()
+    share = {i: p.toArray().max() for i, p in zip(scored["record_id"], scored["probability"])}
+    for record_id, rows in reasons.groupby("record_id"):
+        assert rows["base_share"].iloc[0] + rows["contribution"].sum() == pytest.approx(rows["predicted_share"].iloc[0])
+        assert rows["predicted_share"].iloc[0] == pytest.approx(share[record_id])
+
+
+def plain_rates(rows):
+    """Merge neighbouring scores until rates never fall."""
+    low, high = min(s for s, _ in rows), max(s for s, _ in rows)
+    blocks = []
+    for score in sorted({s for s, _ in rows}):
+        labels = [y for s, y in [*rows, (low, 1), (high, 0)] if s == score]
+        blocks.append([[score], sum(labels), len(labels)])
+        while len(blocks) > 1 and blocks[-2][1] * blocks[-1][2] >= blocks[-1][1] * blocks[-2][2]:
+            last = blocks.pop()
+            blocks[-1] = [a + b for a, b in zip(blocks[-1], last)]
+    return {score: total / n for scores, total, n in blocks for score in scores}
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_rates_are_the_closest_that_never_fall(spark, seed):
+    rng = random.Random(seed)
+    rows = [(round(rng.random(), 2), int(rng.random() < 0.3)) for _ in range(300)]
+    known = spark.createDataFrame(rows, "s double, y int")
+    got = with_rates(known, fit_rates(known, "y", "s"), "s", "rate").collect()
+    expected = plain_rates(rows)
+    assert all(r.rate == pytest.approx(expected[r.s]) and 0 < r.rate < 1 for r in got)
+    outside = with_rates(spark.createDataFrame([(-1.0,), (2.0,)], "s double"), fit_rates(known, "y", "s"), "s", "rate").collect()
+    assert [r.rate for r in outside] == pytest.approx([expected[min(expected)], expected[max(expected)]])
+    assert with_rates(known, fit_rates(known.limit(0), "y", "s"), "s", "rate").where("rate <> s").count() == 0
+
+
+def test_interval_covers_chance_and_repeats(spark):
+    groups = spark.range(5000).select("id", F.randn(1).alias("total"), F.lit(2).alias("n"))
+    low, high = mean_interval(groups, "id", "total", "n")
+    # The mean over 10,000 values in 5,000 groups varies by 1 / (2 * sqrt(5000)).
+    assert high - low == pytest.approx(2 * 1.96 / (2 * 5000**0.5), rel=0.15)
+    assert (low, high) == mean_interval(groups.repartition(7), "id", "total", "n")
+    assert mean_interval(groups.limit(0), "id", "total", "n") == (None, None)
+
+
+def test_calibrated_scores_cover_both_tables(spark):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    scores = conversion_models.calibrated_conversion_scores(spark, data_dir).toPandas()
+    new = spark.read.parquet(os.path.join(data_dir, "scoring_impressions.parquet")).count()
+    assert scores["is_trade"].isna().sum() == new < len(scores)
+    assert scores.sort_values("predicted_score")["calibrated_score"].is_monotonic_increasing
+    assert scores.groupby("predicted_score")["calibrated_score"].nunique().max() == 1
