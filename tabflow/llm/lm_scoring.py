@@ -40,8 +40,12 @@ PRIOR = {2: 100.0, 3: 30.0}
 BLOCK_TOKENS = 2 << 20
 #: Tokens of the corpus per place where counts are added up, at most.
 PLACE_TOKENS = 4 << 20
-#: Bits of a hash that stand for a run of words.
+#: Bits of a hash that stand for a word.
 KEY_BITS = 56
+#: Runs of words have shorter keys: this many bits more than it takes to number the
+#: corpus's tokens, so that about one run in 5,000 shares its key with another.
+SPARE_BITS = 13
+LEAST_RUN_BITS = 40
 #: Rows that travel between texts and counts.  Size 0 is the block itself; the block
 #: of the corpus's word table is -1.
 PARCEL = pa.schema([("place", pa.int32()), ("block", pa.int64()), ("size", pa.int32()), ("n", pa.int64()),
@@ -64,33 +68,33 @@ def parcels(rows: list[tuple]) -> pa.RecordBatch:
 
 
 def dealt(block: int, size: int, keys: np.ndarray, counts: np.ndarray, places: int, spelling: np.ndarray | None = None,
-          together: int = 0) -> pa.RecordBatch:
-    """Sorted ``keys`` and what belongs to them, cut into one row for each place.
+          together: int = 0, bits: int = KEY_BITS) -> pa.RecordBatch:
+    """Sorted ``keys`` of ``bits`` bits and what belongs to them, cut into one row for each place.
 
     Keys that differ only in their last ``together`` bits have the same place.
     """
-    width = -(-(1 << KEY_BITS - together) // places) << together
+    width = -(-(1 << bits - together) // places) << together
     cuts = [0, *np.searchsorted(keys, np.arange(1, places) * width).tolist(), len(keys)]
     return parcels([(place, block, size, b - a, compressed(np.diff(keys[a:b], prepend=0)), compressed(counts[a:b]),
                      None if spelling is None else compressed(spelling[a:b]))
                     for place, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a])
 
 
-def shortened(keys: np.ndarray) -> np.ndarray:
-    return (keys >> np.uint64(64 - KEY_BITS)).astype(np.int64)
+def shortened(keys: np.ndarray, bits: int = KEY_BITS) -> np.ndarray:
+    return (keys >> np.uint64(64 - bits)).astype(np.int64)
 
 
 def word_keys(words: list[bytes]) -> np.ndarray:
     return np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64)
 
 
-def word_runs(ids: np.ndarray, keys: np.ndarray, end: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def word_runs(ids: np.ndarray, keys: np.ndarray, end: int, bits: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Size, last positions and keys of all runs of 2 to ``WORDS`` words.
 
     ``ids`` are places in ``keys`` for the tokens of whole texts.  Each text closes
     with ``end``, which also stands before its first word; no run reaches further back.
     """
-    own = keys[ids]
+    own = keys.astype(np.uint64)[ids]
     run, live, inside = own, np.ones(len(ids), bool), np.roll(ids, 1) != end
     for size in range(2, WORDS + 1):
         run = np.roll(run, 1) * np.uint64(0x9E3779B97F4A7C15) + own
@@ -99,25 +103,29 @@ def word_runs(ids: np.ndarray, keys: np.ndarray, end: int) -> Iterator[tuple[int
         if size > 2:
             live = np.roll(live, 1) & inside
         at = np.flatnonzero(live)
-        yield size, at, shortened(run[at])
+        yield size, at, shortened(run[at], bits)
 
 
-def asked(table: DataFrame, places: int) -> DataFrame:
+def asked(table: DataFrame, places: int, bits: int) -> DataFrame:
     """Blocks of ``table`` (doc_id, held_out, text) and the runs of words that they ask for."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, numbers = TaskContext.get().partitionId(), count()
 
         def block(names: list, held: list[bool], texts: list[np.ndarray], known: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
             k = next(numbers)
-            number, ids, keys, sizes = part << 32 | k, np.concatenate(texts), word_keys(list(known)), np.array([len(t) for t in texts])
-            content = pickle.dumps((names, held, sizes, ids, keys, known[b""]))
+            number, keys, sizes = part << 32 | k, shortened(word_keys(list(known))), np.array([len(t) for t in texts])
+            # Words are numbered in the order of their keys, which come back with the counts.
+            order = np.argsort(keys, kind="stable")
+            numbered = np.empty(len(keys), np.uint32)
+            numbered[order] = np.arange(len(keys))
+            words, ids, end = keys[order], numbered[np.concatenate(texts)], int(numbered[known[b""]])
+            content = pickle.dumps((names, held, sizes, np.ascontiguousarray(ids.view(np.uint8).reshape(-1, 4).T), end))
             yield parcels([((part + k) % places, number, 0, len(content), None, pa.compress(content, "zstd", asbytes=True), None)])
-            words = np.sort(shortened(keys))
             yield dealt(number, 1, words, np.zeros(len(words), np.int64), places)
             learnt = np.repeat(~np.array(held), sizes)
-            for size, at, runs in word_runs(ids, keys, known[b""]):
+            for size, at, runs in word_runs(ids, words, end, bits):
                 runs, which = np.unique(runs, return_inverse=True)
-                yield dealt(number, size, runs, np.bincount(which, learnt[at], len(runs)).astype(np.int64), places)
+                yield dealt(number, size, runs, np.bincount(which, learnt[at], len(runs)).astype(np.int64), places, bits=bits)
 
         def empty() -> tuple:
             return [], [], [], defaultdict(count().__next__)
@@ -164,28 +172,30 @@ def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             runs, which = np.unique(keys, return_inverse=True)
             counts = np.bincount(which, np.concatenate([expanded(r[5], r[3]) for r in rows]), len(runs)).astype(np.int64)[which]
         stop = 0
-        for place, block, _, n, *_ in rows:
+        for place, block, _, n, asked_keys, *_ in rows:
             start, stop = stop, stop + n
-            yield parcels([(place, block, size, n, None, compressed(counts[start:stop]),
+            yield parcels([(place, block, size, n, asked_keys if size == 1 else None, compressed(counts[start:stop]),
                             None if spelling is None else compressed(spelling[start:stop]))])
 
 
-def by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, dict[int, list[np.ndarray]], list[np.ndarray]]]:
-    """Every block's content with the counts, by size, and spellings that came back for it."""
+def by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, dict[int, list[np.ndarray]], list[np.ndarray], list[np.ndarray]]]:
+    """Every block's content with the counts, by size, spellings and keys that came back for it."""
     content = None
     for batch in batches:
-        for _, _, size, n, _, data, chances in zip(*(c.to_pylist() for c in batch.columns)):
+        for _, _, size, n, own, data, chances in zip(*(c.to_pylist() for c in batch.columns)):
             if size == 0:
                 if content:
-                    yield content, counts, spelling
-                content, counts, spelling = pickle.loads(pa.decompress(data, n, "zstd", asbytes=True)), defaultdict(list), []
+                    yield content, counts, spelling, keys
+                content, counts, spelling, keys = pickle.loads(pa.decompress(data, n, "zstd", asbytes=True)), defaultdict(list), [], []
             else:
                 if data:
                     counts[size].append(expanded(data, n))
                 if chances:
                     spelling.append(expanded(chances, n, np.float64))
+                if own:
+                    keys.append(np.cumsum(expanded(own, n)))
     if content:
-        yield content, counts, spelling
+        yield content, counts, spelling, keys
 
 
 def returned(parcels: DataFrame) -> DataFrame:
@@ -305,7 +315,7 @@ def word_table(counts: DataFrame, places: int) -> DataFrame:
             yield parcels([(place, number, size, n, None, None, compressed(chance[start:stop]))])
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (words, seen), _, chances in by_block(batches):
+        for (words, seen), _, chances, _ in by_block(batches):
             chance = np.concatenate(chances)[np.unique(endings(spelled(words)), return_inverse=True)[1]]
             sizes = np.array([len(w) + 1 for w in words])
             chance, keys = np.add.reduceat(chance, np.cumsum(sizes) - sizes), shortened(word_keys(words))
@@ -337,18 +347,18 @@ def scores(docs: DataFrame, held_out: str = "false") -> DataFrame:
     train, fresh = size["seen"], (size["once"] + 1) / (size["seen"] + 2) if size["seen"] else 1.0
     base = math.log10(train + 0.1 * (size["types"] + 1))
     places = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size["tokens"] // PLACE_TOKENS))
+    bits = min(max(size["tokens"].bit_length() + SPARE_BITS, LEAST_RUN_BITS), 62)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def scored(content: tuple, counts: dict[int, list[np.ndarray]], spelling: list[np.ndarray]) -> pa.RecordBatch:
-            names, held, sizes, ids, keys, end = content
-            order = np.argsort(shortened(keys), kind="stable")
-            seen, chance = np.zeros(len(keys)), np.zeros(len(keys))
-            seen[order], chance[order] = np.concatenate(counts[1]), np.concatenate(spelling)
+        def scored(content: tuple, counts: dict[int, list[np.ndarray]], spelling: list[np.ndarray], keys: list[np.ndarray]) -> pa.RecordBatch:
+            names, held, sizes, planes, end = content
+            ids = np.ascontiguousarray(planes.T).view(np.uint32).ravel()
+            seen, chance = np.concatenate(counts[1]), np.concatenate(spelling)
             # Logarithms throughout: the chance of a very long unseen word is too small for a float.
             chance = np.where(seen > 0, np.log10((1 - fresh) * np.maximum(seen, 1) / max(train, 1) + fresh * 10 ** chance),
                               math.log10(fresh) + chance)[ids]
             before = seen[ids]
-            for size, at, runs in word_runs(ids, keys, end):
+            for size, at, runs in word_runs(ids, np.concatenate(keys), end, bits):
                 if len(at):
                     n = np.concatenate(counts[size])[np.unique(runs, return_inverse=True)[1]]
                     shorter, prior = chance[at], PRIOR[size]
@@ -365,6 +375,6 @@ def scores(docs: DataFrame, held_out: str = "false") -> DataFrame:
         for block in by_block(batches):
             yield scored(*block)
 
-    met = asked(table, places).union(word_table(counts, places)).repartitionById(places, F.col("place"))
+    met = asked(table, places, bits).union(word_table(counts, places)).repartitionById(places, F.col("place"))
     return returned(met.mapInArrow(answered, PARCEL_SQL)).mapInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
