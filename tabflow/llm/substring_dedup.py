@@ -27,6 +27,9 @@ GRAM = 128
 #: crowded anchors are compared string by string over all tasks.
 CROWD = 5000
 SORTED_AT_ONCE = 1 << 20
+#: Anchors with more places than this are busy: the places of one stretch are spread over ``SHARES`` parts.
+BUSY = 500
+SHARES = 32
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
 
@@ -176,13 +179,15 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, cro
     shared = parts.groupBy("anchor").agg(
         F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high")).where("n > 1")
     # Stored first, as are the kinds below, so that the joins can split an anchor with very many places.
-    shared = stored(shared.select("anchor", (F.col("low") != F.col("high")).alias("mixed")), "shared_anchors")
+    shared = stored(shared.select("anchor", (F.col("low") != F.col("high")).alias("mixed"), (F.col("n") > BUSY).alias("busy")), "shared_anchors")
     likely = stored(parts.join(shared, "anchor"), "stretches")
 
     kinds = likely.groupBy("anchor", "whole").agg(
-        F.count("*").alias("n"), F.max("mixed").alias("mixed"), F.min(F.struct("row", "first", "last")).alias("one"))
+        F.count("*").alias("n"), F.max("mixed").alias("mixed"), F.max("busy").alias("busy"), F.min(F.struct("row", "first", "last")).alias("one"))
     kinds = stored(kinds, "stretch_kinds")
-    settled = likely.join(kinds.where("n > 1").select("anchor", "whole"), ["anchor", "whole"]).select("row", "first", "last")
+    repeated = kinds.where("n > 1").select("anchor", "whole", F.explode(F.sequence(F.lit(0), F.when(F.col("busy"), SHARES - 1).otherwise(0))).alias("part"))
+    place = F.when(F.col("busy"), F.pmod(F.xxhash64("row", "first"), F.lit(SHARES))).otherwise(0).cast("int")
+    settled = likely.withColumn("part", place).join(repeated, ["anchor", "whole", "part"]).select("row", "first", "last")
     open_kinds = kinds.where("mixed").select("anchor", "one.*")
     crowded = open_kinds.groupBy("anchor").agg(F.count("*").alias("n")).select("anchor", (F.col("n") > crowd).alias("crowded"))
     asked = (open_kinds.join(crowded, "anchor").groupBy("row")
