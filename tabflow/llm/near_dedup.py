@@ -104,7 +104,7 @@ def buckets(distinct: DataFrame, radius: int, crowd: int = CROWD) -> DataFrame:
         masks = [m for m in masks if 64 - (m % (1 << 64)).bit_count() > radius]
         if not masks:
             break
-        crowds = F.broadcast(crowds.where(F.col("mask").isin(masks)))
+        crowds = crowds.where(F.col("mask").isin(masks))
         done.append(keys.join(crowds, ["mask", "masked"], "left_anti"))
         finer = F.create_map(*[x for m in masks for x in (
             F.lit(m).cast("long"), F.array(*[F.lit(signed(f)).cast("long") for f in narrower(m % (1 << 64), radius)]))])
