@@ -62,6 +62,10 @@ def class_sizes(df: DataFrame, label: str) -> DataFrame:
     return df.groupBy(label).agg(F.count(F.lit(1)).alias("_size"))
 
 
+#: Copies of one row that may share a join key.
+COPIES_PER_KEY = 10_000
+
+
 def oversample(df: DataFrame, label: str, seed: int = 0, target: int | None = None,
                copy_col: str = "copy_no") -> DataFrame:
     """Keep every row (``copy_no`` 0) and add uniform draws with replacement.
@@ -71,25 +75,29 @@ def oversample(df: DataFrame, label: str, seed: int = 0, target: int | None = No
     row ``hash(seed, c, j) mod size`` of that class.  Draws are generated
     in bounded chunks and matched to rows by an equi-join on
     (class, row index), so neither a large class nor a large deficit lands
-    on one task.
+    on one task.  Rows of a rare class, which get very many copies each, are
+    repeated first, so that their copies are spread over several keys.
     """
     sizes = class_sizes(df, label)
     if target is None:
         row = sizes.agg(F.max("_size").alias("m")).first()
         target = int(row["m"]) if row and row["m"] is not None else 0
     cols = df.columns
-    deficits = (sizes.withColumn("_deficit", F.lit(target) - F.col("_size"))
-                     .where(F.col("_deficit") > 0))
+    deficits = (sizes.withColumn("_deficit", F.lit(target) - F.col("_size")).where(F.col("_deficit") > 0)
+                     .withColumn("_parts", F.ceil(F.col("_deficit") / F.col("_size") / COPIES_PER_KEY)))
     chunks = deficits.select(
-        label, "_size", "_deficit",
+        label, "_size", "_deficit", "_parts",
         F.explode(F.sequence(F.lit(0), ((F.col("_deficit") - 1) / DRAW_CHUNK).cast("bigint"))).alias("_chunk"))
     draws = chunks.repartition(F.col(label), F.col("_chunk")).select(
-        label, "_size",
+        label, "_size", "_parts",
         F.explode(F.sequence(F.col("_chunk") * DRAW_CHUNK + 1,
                              F.least(F.col("_deficit"), (F.col("_chunk") + 1) * DRAW_CHUNK))).alias(copy_col))
-    draws = draws.withColumn("_idx", F.pmod(row_hash(seed, [label, copy_col]), F.col("_size")))
+    draws = draws.withColumns({"_idx": F.pmod(row_hash(seed, [label, copy_col]), F.col("_size")),
+                               "_part": F.pmod(F.col(copy_col), F.col("_parts"))})
     numbered = indexed_within(df, [label], row_hash(seed, cols), cols)
-    copies = draws.join(numbered, [label, "_idx"], "inner").select(*cols, F.col(copy_col).cast("int"))
+    repeated = numbered.join(deficits.select(label, "_parts"), label).withColumn(
+        "_part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_parts") - 1)))
+    copies = draws.drop("_parts").join(repeated, [label, "_idx", "_part"], "inner").select(*cols, F.col(copy_col).cast("int"))
     originals = df.withColumn(copy_col, F.lit(0))
     return originals.unionByName(copies)
 

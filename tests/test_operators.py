@@ -13,6 +13,7 @@ from tabflow.operators.encoding import apply_string_codes, fit_string_codes
 from tabflow.operators.evaluation import accuracy, best_trial, calibration_bins, class_metrics, confusion_counts, log_loss
 from tabflow.operators.history import attach_prior_positive, carry_history, history_lookup
 from tabflow.operators.profile import apply_item_profile, fallback_values, item_profile, profile_fallbacks
+from tabflow.operators import sampling
 from tabflow.operators.sampling import ceil_fraction, oversample, random_split
 from tabflow.functions.columns import truncate_to_long
 from tabflow.plans.conversion import add_buy_show_rate
@@ -221,3 +222,10 @@ def test_class_metrics_match_brute_force(spark):
             assert r.f1 == pytest.approx(2 * precision * recall / (precision + recall))
         else:
             assert r.f1 is None
+
+
+def test_rare_classes_get_the_same_copies_over_several_keys(spark, monkeypatch):
+    rows = spark.createDataFrame([("a", i) for i in range(900)] + [("b", i) for i in range(3)] + [("c", 1)], "label string, x int")
+    expected = sorted(map(tuple, sampling.oversample(rows, "label", seed=4).collect()))
+    monkeypatch.setattr(sampling, "COPIES_PER_KEY", 20)
+    assert sorted(map(tuple, sampling.oversample(rows, "label", seed=4).collect())) == expected and len(expected) == 2700
