@@ -18,6 +18,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tabflow.session import list_dir
 
@@ -84,13 +85,15 @@ class AppendLog:
     def _group(self) -> Column:
         return F.pmod(F.xxhash64(*self.keys), F.lit(self.groups)).cast("int")
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
+    def write(self, df: DataFrame, batch_id: int) -> DataFrame:
+        """Write the batch and return what was written.  A batch without rows has no files, so its columns are named."""
         if self.keys:
             grouped = df.withColumn("group", self._group())
             # Several tasks may write a group, so that one busy key does not hold a task up.
             grouped.hint("rebalance", "group").write.mode("overwrite").partitionBy("group").parquet(batch_folder(self.path, batch_id))
         else:
             df.write.mode("overwrite").parquet(batch_folder(self.path, batch_id))
+        return df.sparkSession.read.schema(df.schema).parquet(batch_folder(self.path, batch_id)).select(*df.columns)
 
     def read(self, spark: SparkSession, before: int | None = None, near: DataFrame | None = None) -> DataFrame | None:
         """Rows of earlier batches; with ``near``, only the groups that its keys fall into."""
@@ -98,7 +101,10 @@ class AppendLog:
         ids = [b for b in ids if before is None or b < before]
         if not ids:
             return None
-        frame = spark.read.option("basePath", self.path).parquet(*[batch_folder(self.path, b) for b in ids])
+        reader = spark.read.option("basePath", self.path)
+        if self.keys and near is not None:
+            reader = reader.schema(StructType([*near.schema.fields, StructField("group", IntegerType())]))
+        frame = reader.parquet(*[batch_folder(self.path, b) for b in ids])
         if self.keys and near is not None:
             touched = [row["g"] for row in near.select(self._group().alias("g")).distinct().collect()]
             frame = frame.where(F.col("group").isin(touched))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tabflow.operators.cleaning import complete_rows, recode_unknown_gender
 from tabflow.operators.history import USER_ITEM, prior_positive_lookup
 from tabflow.schemas import LABELLED_SCHEMA
-from tabflow.streaming.common import AppendLog, KeyedLog, batch_folder, run_available, with_row_key
+from tabflow.streaming.common import AppendLog, KeyedLog, run_available, with_row_key
 
 ROW_KEY = ["instance_id", "_row_hash"]
 OUTPUT = ["instance_id", "user_id", "item_id", "context_timestamp", "is_trade", "num_user_buy_item"]
@@ -56,8 +56,7 @@ def run_purchase_history(spark: SparkSession, source_dir: str, out_dir: str, che
     counts_log = KeyedLog(f"{out_dir}/counts", ROW_KEY)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows_log.write(batch, batch_id)
-        new = spark.read.parquet(batch_folder(rows_log.path, batch_id)).drop("group")
+        new = rows_log.write(batch, batch_id)
         history = rows_log.read(spark, before=batch_id, near=new)
         counts_log.write(updated_counts(new, history), batch_id)
 

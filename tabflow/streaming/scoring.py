@@ -19,7 +19,7 @@ from tabflow.operators.activity import add_time_parts
 from tabflow.operators.models import score_probability
 from tabflow.plans.conversion import TrainingTables, scoring_features
 from tabflow.schemas import SCORING_SCHEMA
-from tabflow.streaming.common import AppendLog, KeyedLog, batch_folder, run_available
+from tabflow.streaming.common import AppendLog, KeyedLog, run_available
 
 
 def rescored(new: DataFrame, history: DataFrame | None, model: PipelineModel,
@@ -40,8 +40,7 @@ def run_scoring(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_d
     scores_log = KeyedLog(f"{out_dir}/scores", ["instance_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows_log.write(batch, batch_id)
-        new = spark.read.parquet(batch_folder(rows_log.path, batch_id)).drop("group")
+        new = rows_log.write(batch, batch_id)
         history = rows_log.read(spark, before=batch_id, near=new)
         scores_log.write(rescored(new, history, model, training), batch_id)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tabflow.operators.sessions import user_sessions
 from tabflow.schemas import LABELLED_SCHEMA
-from tabflow.streaming.common import AppendLog, KeyedLog, batch_folder, run_available
+from tabflow.streaming.common import AppendLog, KeyedLog, run_available
 
 COLUMNS = ["user_id", "context_timestamp", "instance_id", "item_id", "is_trade"]
 
@@ -27,8 +27,7 @@ def run_user_sessions(spark: SparkSession, source_dir: str, out_dir: str, checkp
     rows_log, sessions = AppendLog(f"{out_dir}/rows", ["user_id"]), KeyedLog(f"{out_dir}/sessions", ["user_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows_log.write(batch.distinct(), batch_id)
-        new = spark.read.parquet(batch_folder(rows_log.path, batch_id)).select(*COLUMNS)
+        new = rows_log.write(batch.distinct(), batch_id)
         history = rows_log.read(spark, before=batch_id, near=new)
         if history is not None:
             new = new.unionByName(history.join(new.select("user_id").distinct(), "user_id", "left_semi").select(*COLUMNS))
