@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.session import fresh_work_path
+from tabflow.operators.totals import in_ranges, running_totals
 
 FRACTIONS = {"float", "double", "decimal"}
 
@@ -41,23 +41,15 @@ def distribution_drift(reference: DataFrame, current: DataFrame, columns: Sequen
     zero = F.lit(0).cast("bigint")
     both = value_counts(reference, fractions).select(*value, F.col("rows").alias("a"), zero.alias("b")).unionByName(
         value_counts(current, fractions).select(*value, zero.alias("a"), F.col("rows").alias("b")))
-    counts = both.groupBy(*value).agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
-    path = fresh_work_path(reference.sparkSession, "value_counts")
-    counts.repartitionByRange(*value).withColumn("range", F.spark_partition_id()).write.parquet(path)
-    counts = reference.sparkSession.read.parquet(path)
+    counts = in_ranges(both.groupBy(*value).agg(F.sum("a").alias("a"), F.sum("b").alias("b")), value)
 
     missing = F.col("whole").isNull() & F.col("fraction").isNull()
     totals = counts.groupBy("feature").agg(
         *[F.coalesce(F.sum(F.when(~missing, F.col(c))), zero).alias(f"{c}_values") for c in "ab"],
         *[F.coalesce(F.sum(F.when(missing, F.col(c))), zero).alias(f"{c}_nulls") for c in "ab"],
         F.coalesce(F.sum(F.when(~missing & (F.col("a") == 0), F.col("b"))), zero).alias("unseen"))
-    known = counts.where(~missing)
-    earlier = Window.partitionBy("feature").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    within = Window.partitionBy("feature", "range").orderBy("whole", "fraction").rowsBetween(Window.unboundedPreceding, 0)
-    starts = known.groupBy("feature", "range").agg(F.sum("a").alias("a"), F.sum("b").alias("b")).select(
-        "feature", "range", *[F.coalesce(F.sum(c).over(earlier), zero).alias(f"{c}_before") for c in "ab"])
-    shares = [F.try_divide(F.col(f"{c}_before") + F.col(f"{c}_upto"), F.col(f"{c}_values")) for c in "ab"]
-    distances = (known.withColumns({f"{c}_upto": F.sum(c).over(within) for c in "ab"}).join(starts, ["feature", "range"])
+    shares = [F.try_divide(F.col(f"{c}_upto"), F.col(f"{c}_values")) for c in "ab"]
+    distances = (running_totals(counts.where(~missing), "feature", ["whole", "fraction"], "ab")
                  .join(totals, "feature").groupBy("feature").agg(F.max(F.abs(shares[0] - shares[1])).alias("ks_distance")))
     return totals.join(distances, "feature", "left").select(
         "feature", F.col("a_values").alias("train_values"), F.col("b_values").alias("scoring_values"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabflow.operators.activity import add_time_parts
 from tabflow.operators.cleaning import dedup_rows
-from tabflow.operators import sessions
+from tabflow.operators import related, sessions
 from tabflow.operators.drift import distribution_drift
 from tabflow.plans.conversion import (
     CONVERSION_SCORING_FEATURES_SQL,
@@ -150,3 +150,28 @@ SELECT user_id, session_start, max(context_timestamp) AS session_end, count(DIST
        count(DISTINCT item_id) AS items, count(DISTINCT instance_id) FILTER (is_trade = 1) AS purchases
 FROM s GROUP BY user_id, session_start
 """
+
+
+def related_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each item, the ten items most associated with it by the users who saw both."""
+    found = related.related_items(_impressions(spark, data_dir), "user_id", "item_id")
+    return found.withColumnsRenamed({"item": "item_id", "related_item": "related_item_id"})
+
+
+# Lists every pair of items that a user saw.
+RELATED_ITEMS_SQL = """
+WITH s AS (SELECT DISTINCT user_id, item_id FROM ad_impressions WHERE user_id IS NOT NULL AND item_id IS NOT NULL),
+u AS (SELECT item_id, CAST(count(*) AS DOUBLE) AS users FROM s GROUP BY item_id),
+p AS (SELECT x.item_id, y.item_id AS related_item_id, count(*) AS k
+      FROM s x JOIN s y ON x.user_id = y.user_id AND x.item_id <> y.item_id GROUP BY ALL HAVING count(*) >= 2),
+t AS (SELECT p.*, a.users AS a, b.users AS b, (SELECT count(DISTINCT user_id) FROM s) AS n
+      FROM p JOIN u a ON a.item_id = p.item_id JOIN u b ON b.item_id = p.related_item_id),
+l AS (SELECT *, round(2 * (k * ln(k * n / (a * b))
+        + CASE WHEN a > k THEN (a - k) * ln((a - k) * n / (a * (n - b))) ELSE 0 END
+        + CASE WHEN b > k THEN (b - k) * ln((b - k) * n / ((n - a) * b)) ELSE 0 END
+        + CASE WHEN n - a - b + k > 0 THEN (n - a - b + k) * ln((n - a - b + k) * n / ((n - a) * (n - b))) ELSE 0 END), 6) AS score
+      FROM t WHERE k * n > a * b)
+SELECT item_id, related_item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY score DESC, related_item_id) AS INTEGER) AS rank,
+       k AS shared_users, score
+FROM l QUALIFY rank <= 10
+"""
