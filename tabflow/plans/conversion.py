@@ -9,6 +9,7 @@ of ``data_dir`` and returns a lazily planned DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,6 @@ from tabflow.operators.profile import (
     buyer_mean_levels,
     buyer_mode_codes,
     fallback_values,
-    fallbacks_frame,
     item_profile,
     profile_fallbacks,
 )
@@ -53,15 +53,21 @@ def add_buy_show_rate(df: DataFrame) -> DataFrame:
 
 
 @dataclass
-class TrainingTables:
-    """What scoring needs from training, plus the training features."""
+class ScoringLookups:
+    """What scoring needs from training."""
 
-    features: DataFrame
     profile: DataFrame
     fallbacks: dict
     history: DataFrame
 
 
+@dataclass
+class TrainingTables(ScoringLookups):
+    """The lookups, plus the training features."""
+
+    features: DataFrame
+
+
 def prior_purchase_rows(impressions: DataFrame) -> DataFrame:
     """Cleaned rows with ``num_user_buy_item`` (distinct earlier purchase seconds)."""
     return attach_prior_positive(clean_impressions(impressions))
@@ -103,6 +109,16 @@ def history_with_activity(clean: DataFrame, activity: DataFrame) -> DataFrame:
     return lookup.join(activity, ["user_id", "day", "hour"], "left").drop("day", "hour")
 
 
+def training_features(distinct: DataFrame, moments: DataFrame, profile: DataFrame) -> DataFrame:
+    """The feature row of every complete row of ``distinct``; ``moments`` comes from ``history_with_activity``."""
+    rows = row_features(complete_rows(distinct)).join(moments, ["user_id", "item_id", "context_timestamp"], "inner")
+    return rows.join(profile.select("item_id", *ENCODING_COLUMNS), "item_id", "inner").select(*TRAINING_FEATURE_COLUMNS)
+
+
+def complete_rows(distinct: DataFrame) -> DataFrame:
+    return distinct.where(F.col("_complete")).drop("_complete")
+
+
 def training_tables(impressions: DataFrame) -> TrainingTables:
     """Build the training feature table and the lookups scoring reuses.
 
@@ -113,18 +129,15 @@ def training_tables(impressions: DataFrame) -> TrainingTables:
     """
     distinct = materialize(flag_complete(dedup_rows(impressions)), "distinct_impressions")
     activity = activity_lookup(add_time_parts(distinct))
-    clean = distinct.where(F.col("_complete")).drop("_complete")
+    clean = complete_rows(distinct)
     fallbacks = fallback_values(profile_fallbacks(clean))
     profile = item_profile(clean, fallbacks)
-    lookup = history_with_activity(clean, activity)
-    rows = row_features(clean).join(lookup, ["user_id", "item_id", "context_timestamp"], "inner")
-    features = rows.join(profile.select("item_id", *ENCODING_COLUMNS), "item_id", "inner")
-    features = features.select(*TRAINING_FEATURE_COLUMNS)
+    features = training_features(distinct, history_with_activity(clean, activity), profile)
     return TrainingTables(features=features, profile=profile, fallbacks=fallbacks,
                           history=history_lookup(features))
 
 
-def scoring_features(impressions: DataFrame, training: TrainingTables, keep: tuple[str, ...] = ()) -> DataFrame:
+def scoring_features(impressions: DataFrame, training: ScoringLookups, keep: tuple[str, ...] = ()) -> DataFrame:
     """The 29 features for every new impression; nothing is dropped.
 
     Activity counts come from the new batch itself; purchase history and
@@ -159,16 +172,56 @@ def _scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "scoring_impressions")
 
 
-def saved_training(spark: SparkSession, data_dir: str) -> TrainingTables:
-    """The training features and scoring lookups of this log, built once and kept.
+def _saved(spark: SparkSession, data_dir: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table ``name`` made from this log, built once and kept.
 
-    They lie in the shared work folder under a fingerprint of the stored log,
-    so a changed log gets new ones.
+    It lies in the shared work folder under a fingerprint of the stored log, so a
+    changed log gets a new one.
     """
-    from tabflow.sources.sinks import load_training_tables, save_training_tables
-    path = work_path(spark, "conversion_training", dataset_token(spark, data_dir, ["ad_impressions"]))
-    write_once(spark, path, lambda: save_training_tables(training_tables(_impressions(spark, data_dir)), path))
-    return load_training_tables(spark, path)
+    path = work_path(spark, "conversion_training", dataset_token(spark, data_dir, ["ad_impressions"]), name)
+    write_once(spark, path, lambda: build().write.mode("overwrite").parquet(f"{path}/table"))
+    return spark.read.parquet(f"{path}/table")
+
+
+def saved_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log's distinct rows, with ``_complete`` for those that cleaning keeps."""
+    return _saved(spark, data_dir, "distinct", lambda: flag_complete(dedup_rows(_impressions(spark, data_dir))))
+
+
+def saved_fallbacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _saved(spark, data_dir, "fallbacks", lambda: profile_fallbacks(complete_rows(saved_distinct(spark, data_dir))))
+
+
+def saved_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _saved(spark, data_dir, "profile", lambda: item_profile(
+        complete_rows(saved_distinct(spark, data_dir)), fallback_values(saved_fallbacks(spark, data_dir))))
+
+
+def saved_moments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase history and activity at every second in which a user saw an item."""
+    def build() -> DataFrame:
+        distinct = saved_distinct(spark, data_dir)
+        return history_with_activity(complete_rows(distinct), activity_lookup(add_time_parts(distinct)))
+
+    return _saved(spark, data_dir, "moments", build)
+
+
+def saved_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    seconds = ["user_id", "item_id", "context_timestamp"]
+    return _saved(spark, data_dir, "history", lambda: history_lookup(
+        complete_rows(saved_distinct(spark, data_dir)).select(*seconds).join(saved_moments(spark, data_dir), seconds)))
+
+
+def saved_lookups(spark: SparkSession, data_dir: str) -> ScoringLookups:
+    """What scoring needs from this log; the feature table isn't built for it."""
+    return ScoringLookups(profile=saved_profile(spark, data_dir), fallbacks=fallback_values(saved_fallbacks(spark, data_dir)),
+                          history=saved_history(spark, data_dir))
+
+
+def saved_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training features of this log."""
+    return _saved(spark, data_dir, "features", lambda: training_features(
+        saved_distinct(spark, data_dir), saved_moments(spark, data_dir), saved_profile(spark, data_dir)))
 
 
 def dedup_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -404,7 +457,7 @@ SELECT g.item_id, g.item_user_gender_mode, o.item_user_occupation_mode FROM g JO
 
 def profile_fallbacks_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of whole-log fallbacks for the item encodings, from the saved lookups."""
-    return fallbacks_frame(spark, saved_training(spark, data_dir).fallbacks)
+    return saved_fallbacks(spark, data_dir)
 
 
 PROFILE_FALLBACKS_SQL = f"""
@@ -420,7 +473,7 @@ SELECT (SELECT avg(user_age_level - 1000) FROM c) AS mean_age_level,
 
 def item_profile_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item: buyer encodings, or whole-log fallbacks for items nobody bought; from the saved lookups."""
-    return saved_training(spark, data_dir).profile
+    return saved_profile(spark, data_dir)
 
 
 ITEM_PROFILE_SQL = f"""
@@ -440,7 +493,7 @@ FROM items CROSS JOIN f LEFT JOIN m ON m.item_id = items.item_id LEFT JOIN d ON
 
 def purchase_history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user and item: the largest prior purchase count and the row count; from the saved lookups."""
-    return saved_training(spark, data_dir).history
+    return saved_history(spark, data_dir)
 
 
 PURCHASE_HISTORY_LOOKUP_SQL = f"""
@@ -454,7 +507,7 @@ def activity_history_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cleaned impression: the user's day and hour activity and purchase history."""
     distinct = materialize(flag_complete(dedup_rows(_impressions(spark, data_dir))), "distinct_impressions")
     activity = activity_lookup(add_time_parts(distinct))
-    clean = distinct.where(F.col("_complete")).drop("_complete")
+    clean = complete_rows(distinct)
     rows = add_time_parts(clean).join(history_with_activity(clean, activity),
                                       ["user_id", "item_id", "context_timestamp"], "inner")
     return rows.select("instance_id", "user_id", "item_id", "context_timestamp", "is_trade", "day", "hour",
@@ -555,8 +608,8 @@ FROM ad_impressions
 
 def apply_item_profile_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training item encodings on each scoring impression, with fallbacks."""
-    training = saved_training(spark, data_dir)
-    rows = apply_item_profile(_scoring(spark, data_dir).select("instance_id", "item_id"), training.profile, training.fallbacks)
+    rows = apply_item_profile(_scoring(spark, data_dir).select("instance_id", "item_id"), saved_profile(spark, data_dir),
+                              fallback_values(saved_fallbacks(spark, data_dir)))
     return rows.select("instance_id", "item_id", "seen_item", *ENCODING_COLUMNS)
 
 
@@ -574,7 +627,7 @@ FROM scoring_impressions s CROSS JOIN f LEFT JOIN pr ON pr.item_id = s.item_id
 
 def carry_purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scoring impression with the training purchase count of its user and item."""
-    lookup = saved_training(spark, data_dir).history
+    lookup = saved_history(spark, data_dir)
     rows = carry_history(_scoring(spark, data_dir).select("instance_id", "user_id", "item_id"), lookup)
     return rows.select("instance_id", "user_id", "item_id", "num_user_buy_item")
 
@@ -619,7 +672,7 @@ FROM scoring_impressions s GROUP BY 1
 
 def conversion_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training feature table, written for reuse and read back."""
-    return saved_training(spark, data_dir).features
+    return saved_features(spark, data_dir)
 
 
 def _training_features_sql(source: str) -> str:
@@ -661,7 +714,7 @@ CONVERSION_TRAINING_FEATURES_SQL = _training_features_sql("ad_impressions")
 
 def conversion_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 29 features for every scoring impression, using training history."""
-    return scoring_features(_scoring(spark, data_dir), saved_training(spark, data_dir))
+    return scoring_features(_scoring(spark, data_dir), saved_lookups(spark, data_dir))
 
 
 def _scoring_features_sql() -> str:

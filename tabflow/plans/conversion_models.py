@@ -25,11 +25,13 @@ from tabflow.operators.encoding import MISSING, feature_array
 from tabflow.operators.models import fit_conversion_model, fit_partitions, score_probability
 from tabflow.plans.conversion import (
     CUTOFF_DAY,
+    ScoringLookups,
     TrainingTables,
     _impressions,
     _scoring,
     materialize,
-    saved_training,
+    saved_features,
+    saved_lookups,
     scoring_features,
     temporal_sides,
     training_tables,
@@ -204,7 +206,7 @@ def calibrated_conversion_scores(spark: SparkSession, data_dir: str) -> DataFram
 
 def conversion_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training features assembled in the model's order, ready for fitting."""
-    return feature_matrix(saved_training(spark, data_dir).features)
+    return feature_matrix(saved_features(spark, data_dir))
 
 
 def constant_baseline_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,17 +255,17 @@ def online_model_dir(spark: SparkSession, data_dir: str) -> str:
 
 def train_online_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> str:
     """Fit the model on every row of the saved training features; returns the folder of the new version."""
-    model = fit_model(saved_training(spark, data_dir).features)
+    model = fit_model(saved_features(spark, data_dir))
     return publish(spark, model_dir or online_model_dir(spark, data_dir), lambda path: model.write().save(path))
 
 
-def load_online_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, TrainingTables]:
+def load_online_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, ScoringLookups]:
     """The latest saved online model and its lookups, training it first if there is none."""
     saved = published(spark, online_model_dir(spark, data_dir)) or train_online_model(spark, data_dir)
-    return PipelineModel.load(saved), saved_training(spark, data_dir)
+    return PipelineModel.load(saved), saved_lookups(spark, data_dir)
 
 
-def online_scores(spark: SparkSession, data_dir: str, model: PipelineModel, training: TrainingTables) -> DataFrame:
+def online_scores(spark: SparkSession, data_dir: str, model: PipelineModel, training: ScoringLookups) -> DataFrame:
     features = scoring_features(_scoring(spark, data_dir), training)
     return score_probability(model, features).select("instance_id", "predicted_score")
 
@@ -286,7 +288,7 @@ def conversion_feature_importance(spark: SparkSession, data_dir: str) -> DataFra
 def conversion_online_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on the whole labelled log, score every new impression, write the submission."""
     model = PipelineModel.load(train_online_model(spark, data_dir))
-    training = saved_training(spark, data_dir)
+    training = saved_lookups(spark, data_dir)
     path = fresh_work_path(spark, "submission")
     write_submission(online_scores(spark, data_dir, model, training), path)
     return read_submission(spark, path)
@@ -302,7 +304,7 @@ def write_submission_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training features written as CSV with a header and read back typed."""
-    features = saved_training(spark, data_dir).features
+    features = saved_features(spark, data_dir)
     schema = features.schema
     path = fresh_work_path(spark, "feature_csv")
     write_feature_table(features, path)

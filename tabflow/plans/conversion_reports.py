@@ -21,7 +21,7 @@ from tabflow.plans.conversion import (
     _DISTINCT_TIMED_SQL,
     _impressions,
     conversion_scoring_features,
-    saved_training,
+    saved_features,
 )
 from tabflow.schemas import CONVERSION_FEATURES
 
@@ -112,7 +112,7 @@ FROM d GROUP BY user_id
 
 def conversion_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each model feature of the scoring batch differs from the training features."""
-    return distribution_drift(saved_training(spark, data_dir).features, conversion_scoring_features(spark, data_dir),
+    return distribution_drift(saved_features(spark, data_dir), conversion_scoring_features(spark, data_dir),
                               CONVERSION_FEATURES)
 
 

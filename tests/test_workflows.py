@@ -35,9 +35,12 @@ def test_write_once_repeats_only_unfinished_work(spark, tmp_out):
     assert calls == [True, False]
 
 
-def test_scoring_reads_the_saved_training_tables(spark, small, monkeypatch):
+def test_scoring_reads_the_saved_lookups(spark, small, monkeypatch, tmp_out):
+    monkeypatch.setattr(conversion, "work_path", lambda _, *parts: "/".join([tmp_out, *parts]))
+    monkeypatch.setattr(conversion, "training_features", None)  # scoring has no need of them
     expected = conversion.conversion_scoring_features(spark, small).count()
-    monkeypatch.setattr(conversion, "training_tables", None)  # building them again would fail
+    for build in ("dedup_rows", "item_profile", "history_lookup"):
+        monkeypatch.setattr(conversion, build, None)  # building the lookups again would fail
     assert conversion.conversion_scoring_features(spark, small).count() == expected
 
 
