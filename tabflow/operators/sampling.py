@@ -7,7 +7,6 @@ row order or executor loss.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -33,19 +32,20 @@ def row_hash(seed: int, cols: Sequence[str | Column]) -> Column:
 
 def indexed_within(df: DataFrame, group_cols: Sequence[str], order_hash: Column,
                    tiebreak: Sequence[str], out: str = "_idx",
-                   buckets: int = INDEX_BUCKETS) -> DataFrame:
+                   buckets: int = INDEX_BUCKETS, size: str | None = None) -> DataFrame:
     """Number the rows of each group 0, 1, ... in a pseudo-random order.
 
     The order is (hash bucket, hash, ``tiebreak``): deterministic, and
     uniform when ``order_hash`` is a seeded hash.  Rows equal in every
     tie-break column are interchangeable, so their relative order does not
-    change the result.
+    change the result.  ``size`` names a column for the number of rows in the group.
     """
     groups = list(group_cols)
     keyed = df.withColumn("_h", order_hash).withColumn("_b", F.pmod(F.col("_h"), F.lit(buckets)))
     counts = keyed.groupBy(*groups, "_b").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*groups, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    sizes = [F.sum("_n").over(Window.partitionBy(*groups)).alias(size)] if size else []
+    offsets = counts.select(*groups, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"), *sizes)
     within = Window.partitionBy(*groups, "_b").orderBy("_h", *tiebreak)
     numbered = keyed.withColumn("_rn", F.row_number().over(within) - 1)
     return (numbered.join(offsets, [*groups, "_b"], "inner")
@@ -53,11 +53,6 @@ def indexed_within(df: DataFrame, group_cols: Sequence[str], order_hash: Column,
                     .drop("_h", "_b", "_rn", "_off"))
 
 
-def ceil_fraction(n: int, fraction: float) -> int:
-    """``ceil(fraction * n)`` computed exactly for a decimal fraction."""
-    return math.ceil(Fraction(str(fraction)) * n)
-
-
 def class_sizes(df: DataFrame, label: str) -> DataFrame:
     return df.groupBy(label).agg(F.count(F.lit(1)).alias("_size"))
 
@@ -108,9 +103,9 @@ def random_split(df: DataFrame, key_cols: Sequence[str], test_fraction: float =
 
     Unstratified: rows are ranked by a seeded hash of ``key_cols`` (ties by
     all columns) with a distributed exact index, and the first ranks are
-    the test side.
+    the test side.  The number of rows comes with the ranks, so ``df`` isn't counted apart.
     """
-    n = df.count()
-    n_test = ceil_fraction(n, test_fraction)
-    numbered = indexed_within(df, [], row_hash(seed, key_cols), df.columns, out="_rank")
-    return numbered.withColumn(out, F.when(F.col("_rank") < n_test, F.lit("test")).otherwise(F.lit("train"))).drop("_rank")
+    share = Fraction(str(test_fraction))
+    numbered = indexed_within(df, [], row_hash(seed, key_cols), df.columns, out="_rank", size="_rows")
+    tested = F.col("_rank") * share.denominator < F.col("_rows") * share.numerator
+    return numbered.withColumn(out, F.when(tested, F.lit("test")).otherwise(F.lit("train"))).drop("_rank", "_rows")

@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 
 from tabflow.operators.activity import add_time_parts
 from tabflow.operators.models import score_probability
-from tabflow.plans.conversion import TrainingTables, scoring_features
+from tabflow.plans.conversion import ScoringLookups, scoring_features
 from tabflow.schemas import SCORING_SCHEMA
 from tabflow.streaming.common import AppendLog, KeyedLog, run_available
 
 
 def rescored(new: DataFrame, history: DataFrame | None, model: PipelineModel,
-             training: TrainingTables) -> DataFrame:
+             training: ScoringLookups) -> DataFrame:
     """Scores of every row in the (user, day) groups that ``new`` touches."""
     groups = add_time_parts(new).select("user_id", "day").distinct()
     seen = new if history is None else history.unionByName(new)
@@ -32,7 +32,7 @@ def rescored(new: DataFrame, history: DataFrame | None, model: PipelineModel,
 
 
 def run_scoring(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                model: PipelineModel, training: TrainingTables, max_files_per_trigger: int | None = None) -> None:
+                model: PipelineModel, training: ScoringLookups, max_files_per_trigger: int | None = None) -> None:
     reader = spark.readStream.schema(SCORING_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

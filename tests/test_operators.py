@@ -14,7 +14,7 @@ from tabflow.operators.evaluation import accuracy, best_trial, calibration_bins,
 from tabflow.operators.history import attach_prior_positive, carry_history, history_lookup
 from tabflow.operators.profile import apply_item_profile, fallback_values, item_profile, profile_fallbacks
 from tabflow.operators import sampling
-from tabflow.operators.sampling import ceil_fraction, oversample, random_split
+from tabflow.operators.sampling import oversample, random_split
 from tabflow.functions.columns import truncate_to_long
 from tabflow.plans.conversion import add_buy_show_rate
 
@@ -143,7 +143,7 @@ def test_random_split_is_exact_and_stable(spark, n):
     df = spark.createDataFrame([(i, i % 3) for i in range(n)], "record_id long, copy_no long")
     split = random_split(df, ["record_id", "copy_no"], 0.2, 42)
     got = sorted(map(tuple, split.collect()))
-    assert len(got) == n and sum(1 for r in got if r[2] == "test") == math.ceil(n / 5) == ceil_fraction(n, 0.2)
+    assert len(got) == n and sum(1 for r in got if r[2] == "test") == math.ceil(n / 5)
     other = sorted(map(tuple, random_split(df.repartition(3), ["record_id", "copy_no"], 0.2, 42).collect()))
     assert got == other
 
