@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 
@@ -36,6 +37,15 @@ def test_pairs_of_busy_users_are_whole(spark, monkeypatch, piece):
     assert {tuple(r) for r in related.shared_users(spark.createDataFrame(sorted(seen), "user long, item long")).collect()} == expected
 
 
+def test_related_items_of_few_and_missing_users(spark):
+    rows = [(u, i) for u in (1, 2) for i in (10, 11)] + [(1, 10), (3, 12), (4, 12), (None, 10), (5, None)]
+    table = spark.createDataFrame(rows, "u long, i long")
+    score = round(2 * 4 * math.log(2), 6)  # two of four users saw both, the others neither
+    assert {tuple(r) for r in related.related_items(table, "u", "i").collect()} == {(10, 11, 1, 2, score), (11, 10, 1, 2, score)}
+    for few in (table.limit(0), table.where("u = 1")):
+        assert related.related_items(few, "u", "i").count() == 0
+
+
 def test_weeks_begin_on_monday_in_any_time_zone(spark):
     monday = 1_767_571_200  # 2026-01-05 00:00 UTC
     rows = [("a", monday - 1), ("b", monday), *[("a", monday + 8 * 604_800)] * 5]
