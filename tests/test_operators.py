@@ -16,7 +16,9 @@ from tabflow.operators.profile import apply_item_profile, fallback_values, item_
 from tabflow.operators import sampling
 from tabflow.operators.sampling import oversample, random_split
 from tabflow.functions.columns import truncate_to_long
-from tabflow.plans.conversion import add_buy_show_rate
+from tabflow.plans.conversion import add_buy_show_rate, complete_rows, training_tables
+from tabflow.plans import conversion
+from tabflow.schemas import LABELLED_SCHEMA
 
 
 def test_time_parts_ignore_session_zone(spark):
@@ -229,3 +231,21 @@ def test_rare_classes_get_the_same_copies_over_several_keys(spark, monkeypatch):
     expected = sorted(map(tuple, sampling.oversample(rows, "label", seed=4).collect()))
     monkeypatch.setattr(sampling, "COPIES_PER_KEY", 20)
     assert sorted(map(tuple, sampling.oversample(rows, "label", seed=4).collect())) == expected and len(expected) == 2700
+
+
+def test_distinct_impressions_leave_their_texts_behind(spark, monkeypatch):
+    def row(**given):
+        values = {f.name: "1;2" if f.dataType.typeName() == "string" else 2.0 if f.dataType.typeName() == "double" else 1 for f in LABELLED_SCHEMA}
+        return tuple((values | {"context_timestamp": 1537718400} | given).values())
+
+    rows = [row(), row(), row(item_property_list="2;1"), row(item_category_list=None), row(item_category_list=""),
+            row(user_gender_id=0), row(user_gender_id=-1), row(shop_id=-1)]
+    written = {}
+    monkeypatch.setattr(conversion, "materialize", lambda df, name: written.setdefault(name, df.cache()))
+    features = training_tables(spark.createDataFrame(rows, LABELLED_SCHEMA)).features
+    distinct = written["distinct_impressions"]
+    # Only the first two rows are equal; the rows with gender 0 and -1 are still two when both have gender 0.
+    assert distinct.count() == 7
+    assert complete_rows(distinct).count() == features.count() == 5
+    assert {r.user_query_day for r in features.collect()} == {7}
+    assert not [c for c, kind in distinct.dtypes if kind == "string"]
