@@ -9,6 +9,7 @@ import random
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tabflow.operators import related, similar
 from tabflow.operators.surveillance import weekly_surveillance
@@ -100,3 +101,17 @@ def test_similar_cases_with_ties_and_few_cases(spark):
     assert got == {(7, 1): (1, 0.0), (7, 2): (3, 0.0), (7, 3): (2, 0.333333), (8, 1): (1, 0.166667), (8, 2): (3, 0.166667), (8, 3): (2, 0.5)}
     assert similar.similar_cases(cases.limit(0), records, "id", ["x", "y"]).count() == 0
     assert similar.similar_cases(cases, records.limit(0), "id", ["x", "y"]).count() == 0
+
+
+def test_similar_cases_do_not_broadcast_cases_or_records(spark):
+    rows = spark.range(300).select("id", F.rand(1).alias("x"), F.rand(2).alias("y"))
+    found = similar.similar_cases(rows, rows.where("id < 100"), "id", ["x", "y"], cell_cases=50, nearest_cells=3)
+
+    def sent(plan):
+        if plan.nodeName() == "BroadcastHashJoin":
+            yield (plan.left() if plan.buildSide().toString() == "BuildLeft" else plan.right()).output().mkString(" ")
+        for i in range(plan.children().size()):
+            yield from sent(plan.children().apply(i))
+
+    tables = list(sent(found._jdf.queryExecution().sparkPlan()))
+    assert tables and not [columns for columns in tables if "at#" in columns or "_ids#" in columns]
