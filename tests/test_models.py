@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tabflow.operators.calibration import fit_rates, mean_interval, with_rates
 from tabflow.operators.evaluation import accuracy
+from tabflow.operators import models
 from tabflow.operators.models import fit_forest, oob_accuracy, with_vector
 from tabflow.plans import conversion_models, diagnosis
 from tabflow.session import publish, published, work_path
@@ -198,3 +199,12 @@ def test_calibrated_scores_cover_both_tables(spark):
     assert scores["is_trade"].isna().sum() == new < len(scores)
     assert scores.sort_values("predicted_score")["calibrated_score"].is_monotonic_increasing
     assert scores.groupby("predicted_score")["calibrated_score"].nunique().max() == 1
+
+
+def test_large_training_inputs_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(models, "fit_partitions", lambda spark: 3)
+    monkeypatch.setattr(models, "FIT_TASK_ROWS", 100)
+    for rows, tasks in ((0, 3), (300, 3), (1001, 11)):
+        data = models.training_input(spark.range(rows))
+        assert data.rdd.getNumPartitions() == tasks and data.count() == rows
+        data.unpersist()
