@@ -77,6 +77,9 @@ class AppendLog:
     columns, so that later batches read only the groups that they touch.
     """
 
+    #: Files of a group per batch, so that one busy key does not hold a task up.
+    GROUP_FILES = 4
+
     def __init__(self, path: str, keys: Sequence[str] = (), groups: int = 64):
         self.path = path.rstrip("/")
         self.keys = list(keys)
@@ -85,15 +88,20 @@ class AppendLog:
     def _group(self) -> Column:
         return F.pmod(F.xxhash64(*self.keys), F.lit(self.groups)).cast("int")
 
-    def write(self, df: DataFrame, batch_id: int) -> DataFrame:
-        """Write the batch and return what was written.  A batch without rows has no files, so its columns are named."""
+    def write(self, df: DataFrame, batch_id: int, spark: SparkSession | None = None) -> DataFrame:
+        """Write the batch and return what was written.  A batch without rows has no files, so its columns are named.
+
+        A streaming query's own session does not adapt its plans, so work on the result is
+        faster in the session that started the query: pass it as ``spark``.
+        """
         if self.keys:
-            grouped = df.withColumn("group", self._group())
-            # Several tasks may write a group, so that one busy key does not hold a task up.
-            grouped.hint("rebalance", "group").write.mode("overwrite").partitionBy("group").parquet(batch_folder(self.path, batch_id))
+            # Without this, every partition of the query's state would write a file per group.
+            part = F.pmod(F.xxhash64(*df.columns), F.lit(self.GROUP_FILES))
+            grouped = df.withColumn("group", self._group()).repartition("group", part)
+            grouped.write.mode("overwrite").partitionBy("group").parquet(batch_folder(self.path, batch_id))
         else:
             df.write.mode("overwrite").parquet(batch_folder(self.path, batch_id))
-        return df.sparkSession.read.schema(df.schema).parquet(batch_folder(self.path, batch_id)).select(*df.columns)
+        return (spark or df.sparkSession).read.schema(df.schema).parquet(batch_folder(self.path, batch_id)).select(*df.columns)
 
     def read(self, spark: SparkSession, before: int | None = None, near: DataFrame | None = None) -> DataFrame | None:
         """Rows of earlier batches; with ``near``, only the groups that its keys fall into."""

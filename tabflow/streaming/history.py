@@ -56,7 +56,7 @@ def run_purchase_history(spark: SparkSession, source_dir: str, out_dir: str, che
     counts_log = KeyedLog(f"{out_dir}/counts", ROW_KEY)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = rows_log.write(batch, batch_id)
+        new = rows_log.write(batch, batch_id, spark)
         history = rows_log.read(spark, before=batch_id, near=new)
         counts_log.write(updated_counts(new, history), batch_id)
 

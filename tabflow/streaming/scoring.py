@@ -40,7 +40,7 @@ def run_scoring(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_d
     scores_log = KeyedLog(f"{out_dir}/scores", ["instance_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = rows_log.write(batch, batch_id)
+        new = rows_log.write(batch, batch_id, spark)
         history = rows_log.read(spark, before=batch_id, near=new)
         scores_log.write(rescored(new, history, model, training), batch_id)
 

@@ -27,7 +27,7 @@ def run_user_sessions(spark: SparkSession, source_dir: str, out_dir: str, checkp
     rows_log, sessions = AppendLog(f"{out_dir}/rows", ["user_id"]), KeyedLog(f"{out_dir}/sessions", ["user_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = rows_log.write(batch.distinct(), batch_id)
+        new = rows_log.write(batch.distinct(), batch_id, spark)
         history = rows_log.read(spark, before=batch_id, near=new)
         if history is not None:
             new = new.unionByName(history.join(new.select("user_id").distinct(), "user_id", "left_semi").select(*COLUMNS))

@@ -6,6 +6,7 @@ import os
 
 from tabflow.schemas import IMPRESSION_COLUMNS, LABELLED_SCHEMA
 from tabflow.streaming import activity, history, ingest
+from tabflow.streaming.common import AppendLog
 
 
 def _impression(instance_id, user, item, ts, trade, gender=1):
@@ -41,6 +42,16 @@ def test_late_purchase_raises_written_counts(spark, tmp_out):
     assert after == [(1, 100, 0), (1, 100, 0), (2, 300, 1), (3, 400, 1), (4, 200, 0)]
 
 
+def test_batches_write_few_files_when_plans_do_not_adapt(spark, tmp_out):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    log = AppendLog(f"{tmp_out}/rows", ["id"], groups=4)
+    written = log.write(session.range(2000).repartition(16), 0, spark)
+    assert sorted(row["id"] for row in written.collect()) == list(range(2000))
+    files = [name for _, _, names in os.walk(tmp_out) for name in names if name.endswith(".parquet")]
+    assert len(files) <= 4 * log.GROUP_FILES
+
+
 def test_activity_counts_late_rows_and_ignores_repeats(spark, tmp_out):
     src, out, ck = f"{tmp_out}/src", f"{tmp_out}/out", f"{tmp_out}/ck"
     _arrive(spark, [_impression(1, 7, 9, 3600, 0), _impression(2, 7, 9, 3700, 0)], f"{src}/a")
