@@ -208,3 +208,9 @@ def test_large_training_inputs_get_more_tasks(spark, monkeypatch):
         data = models.training_input(spark.range(rows))
         assert data.rdd.getNumPartitions() == tasks and data.count() == rows
         data.unpersist()
+
+
+def test_stored_rows_are_read_in_fewer_tasks_than_wrote_them(spark):
+    stored = diagnosis._stored(spark.range(100).repartition(64), "stored_rows")
+    assert sorted(row["id"] for row in stored.collect()) == list(range(100))
+    assert stored.rdd.getNumPartitions() < 64
